@@ -52,12 +52,21 @@ def _not_null(*cols):
 
 
 def data_quality_audit(m: Model) -> DataFrame:
-    """All violations in sales_orders, salespersons and products."""
-    s, p, d = m.sales, m.salespersons, m.products
+    """All violations in sales_orders, salespersons and products.
+
+    The fact is scanned twice: once for the per-row rules, with both references checked
+    through broadcast key lookups in the same pass, and once for duplicated order ids.
+    """
+    p, d = m.salespersons, m.products
+    sp = sized_broadcast(p.select(F.col("id").alias("salesperson_id"), F.lit(True).alias("_sp")))
+    pr = sized_broadcast(d.select(F.col("id").alias("product_id"), F.lit(True).alias("_pr")))
+    s = m.sales.join(sp, "salesperson_id", "left").join(pr, "product_id", "left")
     sales_rules = _not_null("salesperson_id", "product_id", "quantity", "unit_price", "order_date", "region") + [
         ("order_id", "length", F.length("order_id") > 20),
-        ("region", "enum", F.col("region").isNotNull() & canonical_region("region").isNull()),
+        ("region", "enum", canonical_region("region").isNull()),
         ("status", "enum", F.col("status").isNotNull() & canonical_status("status").isNull()),
+        ("salesperson_id", "foreign_key", F.col("salesperson_id").isNotNull() & F.col("_sp").isNull()),
+        ("product_id", "foreign_key", F.col("product_id").isNotNull() & F.col("_pr").isNull()),
     ]
     people_rules = _not_null("email", "region", "hire_date") + [
         ("name", "length", F.length("name") > 100),
@@ -70,9 +79,7 @@ def data_quality_audit(m: Model) -> DataFrame:
     ]
     parts = [
         check_columns(s, "sales_orders", sales_rules),
-        check_unique(s, "sales_orders", "order_id"),
-        check_foreign_key(s, "sales_orders", "salesperson_id", p),
-        check_foreign_key(s, "sales_orders", "product_id", d),
+        check_unique(m.sales, "sales_orders", "order_id"),
         check_columns(p, "salespersons", people_rules),
         check_unique(p, "salespersons", "email", F.lower(stripped("email"))),
         check_columns(d, "products", product_rules),
