@@ -19,7 +19,7 @@ from revline.functions.calendar import month_key, month_range, month_start
 from revline.functions.labels import canonical_region
 from revline.functions.money import cents, from_cents
 from revline.operators.base import sales_with_revenue, with_people, with_products
-from revline.operators.prefix import rank_desc, running_sum
+from revline.operators.prefix import running_sum
 from revline.schemas import REVENUE, TOTAL
 from revline.sources.tables import Model
 
@@ -70,15 +70,38 @@ def exact_percentile(df: DataFrame, value: str, p: float, by: list[str]) -> Data
 def month_order_ledger(m: Model, month: str = "2024-12", p: float = 0.9) -> DataFrame:
     """The month's completed orders of known salespersons and products: running total by
     (order_date, order_id, id), revenue rank with gaps, and a flag for revenue strictly above
-    the month's interpolated ``p`` percentile."""
+    the month's interpolated ``p`` percentile.
+
+    The rank and the percentile share one histogram of distinct revenues and one running
+    count over it: a value's rank is 1 + the count of larger values, and its positions in
+    ascending order are the non-null count minus that running count.
+    """
     lo, hi = month_range(month, month)
     df = with_products(with_people(sales_with_revenue(m, lo=lo, hi=hi), m), m).select(
         "id", "order_id", "salesperson", "product_name", "category",
         canonical_region("region").alias("region"), "revenue", "order_date",
         month_start("order_date").alias("_month"))
     run = running_sum(df, cents("revenue"), [F.col(c) for c in _ORDER], ["_month"], out="_run")
-    ranked = rank_desc(run, "revenue", ["_month"], out="order_rank")
-    pct = exact_percentile(df, "revenue", p, ["_month"])
+    hist = df.groupBy("_month", "revenue").agg(F.count(F.lit(1)).alias("_k"))
+    counted = running_sum(hist, F.col("_k"), [F.col("revenue").desc_nulls_last()], ["_month"], out="_upto")
+    ranks = counted.select(F.col("_month").alias("_rm"), F.col("revenue").alias("_rv"),
+                           (F.col("_upto") - F.col("_k") + 1).cast("int").alias("order_rank"))
+    sizes = hist.filter(F.col("revenue").isNotNull()).groupBy("_month").agg(F.sum("_k").alias("_n"))
+    at = F.lit(Decimal(str(p))).cast("decimal(20,18)") * (F.col("_n") - 1).cast("decimal(20,0)")
+    pos = sizes.select("_month", "_n", F.floor(at).cast("long").alias("_lo"), F.ceil(at).cast("long").alias("_hi"),
+                       (at - F.floor(at)).cast("decimal(20,18)").alias("_frac"))
+    j = counted.filter(F.col("revenue").isNotNull()).join(F.broadcast(pos), "_month", "inner")
+    start = F.col("_n") - F.col("_upto")
+
+    def covers(c: str):
+        # The value at ascending 0-based position c is the one whose range [start, start + k) holds c.
+        return (start <= F.col(c)) & (F.col(c) < start + F.col("_k"))
+
+    vlo = j.filter(covers("_lo")).select("_month", F.col("revenue").alias("_vlo"), "_frac")
+    vhi = j.filter(covers("_hi")).select("_month", F.col("revenue").alias("_vhi"))
+    pct = vlo.join(vhi, "_month").select(
+        "_month", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("percentile"))
+    ranked = run.join(ranks, (run["_month"] == ranks["_rm"]) & run["revenue"].eqNullSafe(ranks["_rv"]), "inner")
     out = ranked.join(F.broadcast(pct), "_month", "left")
     return out.select("id", "order_id", "salesperson", "product_name", "category", "region", "revenue",
                       "order_date", from_cents("_run").alias("running_total"), "order_rank",
