@@ -12,8 +12,11 @@ three distributed steps:
    partition and add the running sum inside it with a vectorised Arrow pass.
 
 The range-partitioning shuffle uses an explicit partition count, so adaptive
-execution never re-cuts it and partition numbers stay consistent between the
-totals and the rows.  Inside a task the pass resets at every change of
+execution never re-cuts it.  The per-partition totals are read from the same
+Arrow pass as the rows, so both consumers share one reused exchange and one set
+of range bounds; where a session disables exchange reuse, the tagged rows are
+checkpointed instead.  A lost executor only re-runs map tasks into the same
+fixed bounds, so partition numbers stay consistent.  Inside a task the pass resets at every change of
 (partition, group), so the result does not depend on how rows are laid out.
 
 ``rank_desc`` builds a revenue rank the same way: ranks come from running
@@ -114,8 +117,12 @@ def running_sum(df: DataFrame, value: Column, order_by: list[Column], partition_
     keys = [F.col(c).asc_nulls_first() for c in partition_by] + list(order_by)
     ranged = (df.withColumn(_V, value.cast("long"))
                 .repartitionByRange(n, *keys)
-                .withColumn(_PID, F.spark_partition_id())
-                .sortWithinPartitions(F.col(_PID), *keys))
+                .withColumn(_PID, F.spark_partition_id()))
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        # Without exchange reuse the two readers below could cut different ranges;
+        # fix the partition numbers in storage instead.
+        ranged = ranged.checkpoint(eager=True)
+    ranged = ranged.sortWithinPartitions(F.col(_PID), *keys)
     schema = StructType(ranged.schema.fields + [StructField(c, LongType(), False) for c in (_LS, _LC, _LI)])
     local = ranged.mapInArrow(_local_running([_PID, *partition_by]), schema)
     # Totals of each (partition, group) run are its last row's running values.  They are read
