@@ -24,7 +24,9 @@ BROADCAST_LIMIT = 64 * 1024 * 1024
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df``'s result, from file and column statistics."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    # py4j hands small BigInt values over as Python ints and others as Java objects.
+    return size if isinstance(size, int) else int(size.toString())
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:

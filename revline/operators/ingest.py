@@ -98,13 +98,30 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     return first.select("order_id", "_r.*")
 
 
+def unseen(rows: DataFrame, known: DataFrame, key: str = "order_id", keys_from: DataFrame | None = None) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` does not occur in ``known``.
+
+    ``known`` is the stored fact's key column and grows with the table; ``rows`` comes from one
+    load batch.  The keys the two share are found first by a semi join against the batch's
+    distinct keys, broadcast when their estimated size allows, so the stored keys are scanned
+    but never shuffled; the anti join then runs against that small match set.  ``keys_from``
+    (default ``rows``) is a plan holding every key of ``rows``, such as the raw batch, whose
+    simpler plan gives the size check a tighter estimate.  Beyond the size check both joins
+    fall back to shuffle joins.
+    """
+    src = rows if keys_from is None else keys_from
+    batch_keys = sized_broadcast(src.select(key).filter(F.col(key).isNotNull()).distinct())
+    hits = known.select(key).join(batch_keys, key, "left_semi")
+    return rows.join(hits, key, "left_anti")
+
+
 def added_rows(m: Model, intake: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows to add, quarantined rows with a reason) for an intake batch against the stored fact."""
     checked = validate_intake(m, intake)
     quarantine = checked.filter(F.size("reasons") > 0).withColumn("reason", F.array_join("reasons", "; ")) \
         .drop("reasons")
     valid = checked.filter(F.size("reasons") == 0).drop("reasons")
-    fresh = first_arrivals(valid).join(m.sales.select("order_id"), "order_id", "left_anti")
+    fresh = unseen(first_arrivals(valid), m.sales, keys_from=intake)
     ids = next_ids(fresh.select("order_id"), "order_id", m.sales)
     rows = fresh.join(ids, "order_id", "inner").select(
         "id", "order_id", "salesperson_id", "product_id", "quantity", "unit_price", "discount_pct",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from revline.operators.ingest import first_arrivals, validate_intake
+from revline.operators.ingest import first_arrivals, unseen, validate_intake
 from revline.functions.labels import canonical_region, canonical_status
 from revline.functions.money import revenue_of
 from revline.schemas import ORDER_INTAKE
@@ -43,7 +43,7 @@ def _load_epoch(m: Model, out_path: str, quarantine_path: str, base_max: int):
         earlier = _stored(spark, out_path)
         if earlier is not None:
             known = known.unionByName(earlier.filter(F.col("load_epoch") < epoch).select("order_id"))
-        fresh = good.join(known, "order_id", "left_anti")
+        fresh = unseen(good, known, keys_from=batch)
         rows = fresh.select(
             (F.lit(base_max) + F.col("seq")).alias("id"), "order_id", "salesperson_id", "product_id", "quantity",
             "unit_price", "discount_pct", revenue_of().alias("revenue"), "order_date",

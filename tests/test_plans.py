@@ -1,10 +1,12 @@
-"""Plan shape: period filters reach the Parquet scan, no Python UDFs, no single-task order windows."""
+"""Plan shape: period filters reach the Parquet scan, no Python UDFs, no single-task order windows,
+stored keys probed without a shuffle."""
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from revline.operators import ledger, monthly, rankings
+from revline.operators import base, ingest, ledger, monthly, rankings
 from revline.sources.tables import load_model
 
 
@@ -38,3 +40,33 @@ def test_running_total_is_range_partitioned_not_single_task(m):
     p = plan(ledger.running_revenue(m))
     assert "rangepartitioning" in p
     assert "SinglePartition" not in p.split("BroadcastExchange")[0]
+
+
+def test_batch_load_scans_stored_order_numbers_without_shuffling_them(m):
+    spark = m.spark
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # With size-based broadcasts off, only the checked broadcast of the batch's keys remains.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, _ = ingest.added_rows(m, m.order_intake)
+        p = plan(rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    semi = [line for line in p.splitlines() if "LeftSemi" in line]
+    assert semi and all("BroadcastHashJoin" in line and "BuildRight" in line for line in semi)
+
+
+def test_sized_broadcast_marks_only_sides_under_the_limit(m):
+    dim = m.products.select("id")
+    assert base.estimated_bytes(dim) > 0
+    hinted = base.sized_broadcast(dim)
+    refused = base.sized_broadcast(dim, limit=0)
+    spark = m.spark
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = m.sales.select(F.col("product_id").alias("id"))
+        assert "BroadcastHashJoin" in plan(fact.join(hinted, "id"))
+        assert "BroadcastHashJoin" not in plan(fact.join(refused, "id"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
