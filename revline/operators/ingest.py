@@ -45,6 +45,23 @@ def apply_defaults(df: DataFrame, table: str = "sales_orders", now: dt.datetime
     return df.withColumns(out) if out else df
 
 
+def unseen(rows: DataFrame, known: DataFrame, key: str = "order_id", keys_from: DataFrame | None = None) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` does not occur in ``known``.
+
+    ``known`` is the stored fact's key column and grows with the table; ``rows`` comes from one
+    load batch.  The keys the two share are found first by a semi join against the batch's
+    distinct keys, broadcast when their estimated size allows, so the stored keys are scanned
+    but never shuffled; the anti join then runs against that small match set.  ``keys_from``
+    (default ``rows``) is a plan holding every key of ``rows``, such as the raw batch, whose
+    simpler plan gives the size check a tighter estimate.  Beyond the size check both joins
+    fall back to shuffle joins.
+    """
+    src = rows if keys_from is None else keys_from
+    batch_keys = sized_broadcast(src.select(key).filter(F.col(key).isNotNull()).distinct())
+    hits = known.select(key).join(batch_keys, key, "left_semi")
+    return rows.join(hits, key, "left_anti")
+
+
 def next_ids(keys: DataFrame, key: str, existing: DataFrame, id_col: str = "id") -> DataFrame:
     """``key`` and ``id`` = max(existing id) + its 1-based position in ascending ``key`` order.
 
@@ -59,9 +76,8 @@ def next_ids(keys: DataFrame, key: str, existing: DataFrame, id_col: str = "id")
 def assign_ids(batch: DataFrame, existing: DataFrame, key: str = "order_id") -> DataFrame:
     """Ids for the distinct non-null ``key`` values of ``batch`` not yet in ``existing``,
     above the current maximum id, in ascending code-point order of ``key``."""
-    new = (batch.select(key).filter(F.col(key).isNotNull()).distinct()
-                .join(existing.select(key), key, "left_anti"))
-    return next_ids(new, key, existing)
+    new = batch.select(key).filter(F.col(key).isNotNull()).distinct()
+    return next_ids(unseen(new, existing, key, keys_from=batch), key, existing)
 
 
 def _reasons(m: Model) -> list[tuple[str, Column]]:
@@ -98,23 +114,6 @@ def first_arrivals(valid: DataFrame) -> DataFrame:
     return first.select("order_id", "_r.*")
 
 
-def unseen(rows: DataFrame, known: DataFrame, key: str = "order_id", keys_from: DataFrame | None = None) -> DataFrame:
-    """Rows of ``rows`` whose ``key`` does not occur in ``known``.
-
-    ``known`` is the stored fact's key column and grows with the table; ``rows`` comes from one
-    load batch.  The keys the two share are found first by a semi join against the batch's
-    distinct keys, broadcast when their estimated size allows, so the stored keys are scanned
-    but never shuffled; the anti join then runs against that small match set.  ``keys_from``
-    (default ``rows``) is a plan holding every key of ``rows``, such as the raw batch, whose
-    simpler plan gives the size check a tighter estimate.  Beyond the size check both joins
-    fall back to shuffle joins.
-    """
-    src = rows if keys_from is None else keys_from
-    batch_keys = sized_broadcast(src.select(key).filter(F.col(key).isNotNull()).distinct())
-    hits = known.select(key).join(batch_keys, key, "left_semi")
-    return rows.join(hits, key, "left_anti")
-
-
 def added_rows(m: Model, intake: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows to add, quarantined rows with a reason) for an intake batch against the stored fact."""
     checked = validate_intake(m, intake)
