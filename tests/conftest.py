@@ -24,6 +24,5 @@ def spark():
     s.sparkContext.setLogLevel("ERROR")
     if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="revline-ckpt-")
-        s.conf.set("spark.checkpoint.dir", folder)
         s.sparkContext.setCheckpointDir(folder)
     yield s
