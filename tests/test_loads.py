@@ -1,4 +1,4 @@
-"""Loading: defaults, ids, insert-ignore rules, reruns, quarantine, CSV round trip, upserts."""
+"""Loading: defaults, ids, insert-ignore rules, stored-key probe, reruns, quarantine, CSV round trip, upserts."""
 
 import datetime as dt
 import os
@@ -123,3 +123,21 @@ def test_restate_recomputes_late_months_and_the_next(spark):
     assert (out["2024-03"].id, out["2024-03"].total_revenue, out["2024-03"].generated_at) == (3, D("50.00"), NOW)
     assert out["2024-04"].generated_at == NOW  # the month after a restated one
     assert out["2024-01"].generated_at == dt.datetime(2024, 2, 1)
+
+
+def test_unseen_keeps_rows_whose_key_is_not_stored(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "A-1"), (2, "B-2"), (3, "B-2"), (4, None), (5, "C-3"), (6, "b-2")],
+                                 "seq long, order_id string")
+    known = spark.createDataFrame([("B-2",), ("X-9",), (None,), ("B-2",)], "order_id string")
+    want = [(1, "A-1"), (4, None), (5, "C-3"), (6, "b-2")]
+
+    def got(df):
+        return sorted((r.seq, r.order_id) for r in df.collect())
+
+    assert got(ingest.unseen(rows, known)) == want
+    # Keys taken from a wider plan give the same rows.
+    wider = rows.unionByName(spark.createDataFrame([(9, "X-9")], "seq long, order_id string"))
+    assert got(ingest.unseen(rows, known, keys_from=wider)) == want
+    # Past the size check the same result comes from shuffle joins.
+    monkeypatch.setattr(ingest, "sized_broadcast", lambda df: df)
+    assert got(ingest.unseen(rows, known)) == want
