@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from builders import model
-from revline.operators import measures, monthly, rankings, reports
+from revline.operators import measures, monthly, quality, rankings, reports
 from revline.operators.detail import derive_revenue
 
 d = dt.date
@@ -133,3 +133,13 @@ def test_tree_levels_add_up(spark):
                       (2, 1, 2, 1, "5.00", "0", d(2024, 1, 5), "North", "Completed")])
     t = {(r.level, r.category, r.product_name): r.revenue for r in reports.category_product_tree(m).collect()}
     assert t[(2, None, None)] == D("15.00") and t[(1, "Software", None)] == D("10.00")
+
+
+def test_unique_check_flags_every_row_of_a_repeated_key(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "A"), (2, "B"), (3, "A"), (4, None), (5, None), (6, "a"), (7, "A")],
+                               "id long, order_id string")
+    want = [(1,), (3,), (7,)]
+    assert sorted(rows(quality.check_unique(df, "t", "order_id"), "row_id")) == want
+    # Above the broadcast bound the duplicated keys are matched by a shuffle join instead.
+    monkeypatch.setattr(quality, "DUPLICATE_BROADCAST_ROWS", 0)
+    assert sorted(rows(quality.check_unique(df, "t", "order_id"), "row_id")) == want
