@@ -153,8 +153,9 @@ def region_vs_target(m: Model, month: str = "2024-11", target: Decimal = Decimal
                       fraction(zero_if_null("revenue"), t).alias("attainment"))
 
 
-def _leader_by_name(df: DataFrame, key: str, dim: DataFrame, name: str, period: str) -> DataFrame:
-    by_id = df.groupBy("_p", key).agg(F.sum("revenue").alias("rev"))
+def _leader_by_name(by_id: DataFrame, key: str, dim: DataFrame, name: str, period: str) -> DataFrame:
+    """Per period ``_p``, the ``name`` with the largest revenue from per-id totals ``rev``; ids
+    missing from ``dim`` drop out, namesakes merge and ties go to the smallest name."""
     named = by_id.join(sized_broadcast(dim.select(key, name)), key, "inner")
     g = named.groupBy("_p", name).agg(F.sum("rev").alias("rev")).filter(F.col("rev").isNotNull())
     w = Window.partitionBy("_p").orderBy(F.col("rev").desc(), F.col(name).asc())
@@ -175,10 +176,18 @@ def kpi_comparison(m: Model, month: str = "2024-12") -> DataFrame:
     # Each row is tagged with every period it belongs to (a month can lie in the year too).
     tagged = df.select("*", F.explode(F.array_compact(F.array(
         F.when(in_cur, F.lit("c")), F.when(in_prev, F.lit("p")), F.when(in_ytd, F.lit("y"))))).alias("_p"))
-    stats = tagged.groupBy("_p").agg(sum_or_zero("revenue").alias("rev"), F.count(F.lit(1)).alias("n"),
-                                     F.sum("revenue").alias("s"), F.count("revenue").alias("k"))
-    sp = _leader_by_name(known_people(tagged, m), "salesperson_id", people(m), "salesperson", "top")
-    pr = _leader_by_name(known_products(tagged, m), "product_id", catalogue(m), "product_name", "top")
+    # One scan and one aggregation give the period totals and the per-person and per-product
+    # totals the leaders are picked from.
+    sets = tagged.groupingSets([["_p"], ["_p", "salesperson_id"], ["_p", "product_id"]],
+                               "_p", "salesperson_id", "product_id").agg(
+        sum_or_zero("revenue").alias("rev"), F.count(F.lit(1)).alias("n"),
+        F.sum("revenue").alias("s"), F.count("revenue").alias("k"),
+        F.grouping_id().alias("_g"))
+    stats = sets.filter(F.col("_g") == 3).select("_p", "rev", "n", "s", "k")
+    sp = _leader_by_name(sets.filter(F.col("_g") == 1).select("_p", "salesperson_id", F.col("s").alias("rev")),
+                         "salesperson_id", people(m), "salesperson", "top")
+    pr = _leader_by_name(sets.filter(F.col("_g") == 2).select("_p", "product_id", F.col("s").alias("rev")),
+                         "product_id", catalogue(m), "product_name", "top")
     periods = m.spark.createDataFrame([("c",), ("p",), ("y",)], "_p string")
     s = (periods.join(stats, "_p", "left")
          .join(sp.withColumnRenamed("top", "top_sp"), "_p", "left")

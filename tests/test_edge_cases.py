@@ -143,3 +143,21 @@ def test_unique_check_flags_every_row_of_a_repeated_key(spark, monkeypatch):
     # Above the broadcast bound the duplicated keys are matched by a shuffle join instead.
     monkeypatch.setattr(quality, "DUPLICATE_BROADCAST_ROWS", 0)
     assert sorted(rows(quality.check_unique(df, "t", "order_id"), "row_id")) == want
+
+
+def test_kpi_comparison_month_previous_month_and_year(spark):
+    m = model(spark, [(1, 1, 1, 1, "100.00", "0", d(2024, 12, 5), "North", "Completed"),
+                      (2, 2, 2, 1, "50.00", "0", d(2024, 12, 20), "South", "Completed"),
+                      (3, 2, 1, 1, "60.00", "0", d(2024, 11, 10), "South", "Completed"),
+                      (4, 1, 2, 1, "1000.00", "0", d(2024, 12, 7), "North", "Pending"),
+                      (5, 9, 1, 1, "500.00", "0", d(2024, 12, 9), "East", "Completed"),
+                      (6, 1, 1, 1, "40.00", "0", d(2024, 3, 1), "North", "Completed"),
+                      (7, 2, 2, 1, "70.00", "0", d(2023, 12, 1), "South", "Completed")])
+    got = rows(reports.kpi_comparison(m, "2024-12"), "metric", "current_month", "previous_month", "mom_change",
+               "ytd_total")
+    # The unknown salesperson's order counts in the totals but cannot lead.
+    assert got == [("Total Revenue", "$650", "$60", "+983.33%", "$750"),
+                   ("Total Orders", "3", "1", "+200.00%", "5"),
+                   ("Avg Order Value", "$217", "$60", "+261.11%", "$150"),
+                   ("Top Salesperson", "Ann Example", "Bo Example", "—", "Ann Example"),
+                   ("Top Product", "Widget", "Widget", "—", "Widget")]
