@@ -27,6 +27,7 @@ from revline.functions.calendar import (
     month_start,
     months_frame,
 )
+from revline.functions.labels import is_completed
 from revline.functions.money import average, growth_pct, round_ratio, total
 from revline.operators.base import (
     catalogue,
@@ -178,6 +179,11 @@ def _month_leader(m: Model, lo: dt.date, hi: dt.date, key: str, dim: DataFrame,
     """
     df = sales_with_revenue(m, completed_only=completed_only, lo=lo, hi=hi)
     by_key = df.groupBy(month_start("order_date").alias("month"), key).agg(F.sum("revenue").alias("rev"))
+    return _leader_from_totals(by_key, key, dim, name)
+
+
+def _leader_from_totals(by_key: DataFrame, key: str, dim: DataFrame, name: str) -> DataFrame:
+    """Per month, the ``name`` with the largest total from per-id month totals ``rev``."""
     named = by_key.join(sized_broadcast(dim.select(key, name)), key, "inner")
     by_name = named.groupBy("month", name).agg(F.sum("rev").cast(TOTAL).alias("rev")).filter(F.col("rev").isNotNull())
     w = Window.partitionBy("month").orderBy(F.col("rev").desc(), F.col(name).asc())
@@ -213,12 +219,25 @@ def monthly_report_rows(m: Model, months: DataFrame) -> DataFrame:
         return months.limit(0)
     first = add_months(lo, -1)
     after = add_months(hi, 1)
-    completed = monthly_revenue(sales_with_revenue(m, lo=first, hi=after))
+    # One scan of every status from the month before the first through the last month, and one
+    # aggregation: completed totals per month, and all-status totals per month and salesperson
+    # and per month and product for the leaders.
+    df = (sales_with_revenue(m, completed_only=False, lo=first, hi=after)
+          .withColumn("month", month_start("order_date")).withColumn("_done", is_completed("status")))
+    done = F.when(F.col("_done"), F.col("revenue"))
+    sets = df.groupingSets([["month"], ["month", "salesperson_id"], ["month", "product_id"]],
+                           "month", "salesperson_id", "product_id").agg(
+        total(done).alias("revenue"), F.count(F.when(F.col("_done"), 1)).alias("orders"),
+        average(done).alias("avg"), F.sum("revenue").alias("rev"), F.grouping_id().alias("_g"))
+    completed = sets.filter((F.col("_g") == 3) & (F.col("orders") > 0)).select("month", "revenue", "orders", "avg")
     prev = completed.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev"))
-    people_top = _month_leader(m, lo, after, "salesperson_id", people(m), "salesperson", False) \
-        .select("month", F.col("salesperson").alias("top_salesperson"))
-    product_top = _month_leader(m, lo, after, "product_id", catalogue(m), "product_name", False) \
-        .select("month", F.col("product_name").alias("top_product"))
+    in_months = F.col("month") >= F.lit(lo)
+    people_top = _leader_from_totals(
+        sets.filter((F.col("_g") == 1) & in_months).select("month", "salesperson_id", "rev"),
+        "salesperson_id", people(m), "salesperson").select("month", F.col("salesperson").alias("top_salesperson"))
+    product_top = _leader_from_totals(
+        sets.filter((F.col("_g") == 2) & in_months).select("month", "product_id", "rev"),
+        "product_id", catalogue(m), "product_name").select("month", F.col("product_name").alias("top_product"))
     out = (months.select("month").join(completed, "month", "left").join(prev, "month", "left")
            .join(people_top, "month", "left").join(product_top, "month", "left"))
     return out.select(
