@@ -33,6 +33,11 @@ def free_name(df: DataFrame, base: str) -> str:
     return name
 
 
+def let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
     plain = F.octet_length(text) == F.char_length(text)

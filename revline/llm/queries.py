@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.llm import bpe, exact, language, mixing, simhash, toxicity
+from revline.llm import bpe, exact, fingerprints, language, lines, mixing, simhash, surrogates, toxicity, url_rules
 from revline.llm.common import id_remainder
 
 
@@ -17,6 +17,39 @@ def _hex16(fingerprint: Column) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
+def syncmer_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, compared with that of an edited copy and of the next document.
+
+    The edited copy has its second half replaced by the beginning of the next document.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = fingerprints.with_next(docs.withColumn("print", fingerprints.fingerprint("text")),
+                                  {"text": "next_text", "print": "next_print"})
+    docs = docs.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("half", F.floor(F.col("n_chars") / 2))
+    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - F.col("half")),
+                      F.substring("next_text", F.lit(1), F.col("half")))
+    docs = docs.select("doc_id", "n_chars", "print", "next_print", edited.alias("edited"))
+    docs = docs.withColumn("edited_print", fingerprints.fingerprint("edited"))
+    return docs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text("print").alias("fingerprint"), fingerprints.as_text("edited_print").alias("edited_fingerprint"),
+        fingerprints.likeness("print", "edited_print").alias("near_edited"),
+        fingerprints.likeness("print", "next_print").alias("near_next"))
+
+
+# host, path, verdict
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), rules)
+
+
 def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
     vocabulary = bpe.load_vocabulary()
@@ -62,3 +95,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which of the documents with the same text stays."""
     return exact.find_copies(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data and secrets replaced by surrogates.
+
+    The key is fixed here, so that reruns agree; pass a secret one to
+    ``surrogates.replace_personal_data`` where surrogates must not be guessed.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key="documents")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line already has."""
+    return lines.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
