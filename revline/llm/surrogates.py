@@ -171,7 +171,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     by_text = written.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("new"))["new"].alias(new)).select(
         F.col("doc_id").alias(pieces_id), F.col("text_hash").alias(pieces_hash), new)
     same = F.col("doc_id").eqNullSafe(F.col(pieces_id)) & (F.xxhash64("text") == F.col(pieces_hash))
-    joined = docs.join(stored(by_text, "replacements"), same, "left")
+    # Texts are shuffled at every size, so that the plan that works on a sample is the one that runs.
+    joined = docs.join(stored(by_text, "replacements").hint("merge"), same, "left")
     between = F.split("text", ANY, -1)
     text = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     own = [F.when(F.col(new).isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in docs.columns]
