@@ -5,7 +5,8 @@ segment-partition join.  A line is cut into ``edits + 1`` segments; since an edi
 of them, any line that near holds at least one segment unchanged, shifted by no more than the
 edits before it.  Each distinct line is entered in an index by length, segment number and segment,
 and probes the index with its own substrings at the places and lengths where such a segment can
-lie.  What the join finds is verified by a banded bit-parallel edit distance: one bit set for each
+lie.  Pairs whose words differ too much for the edits are left out within the join, which matters
+where many lines share a segment.  What the join finds is verified by a banded bit-parallel edit distance: one bit set for each
 number of edits holds the diagonals that can be reached with it, and every character updates them.
 
 Near lines form classes.  Of each class the first line stays, by document id and position, and the
@@ -77,18 +78,25 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     return F.array(*index), F.array(*probes)
 
 
+def word_bits(line: Column | str) -> Column:
+    """64 bits, each the parity of the words that hash to it.
+
+    An edit takes away, adds or replaces at most three words together, and so flips at most three bits.
+    """
+    one = F.lit(1).cast("long")
+    return F.aggregate(F.split(line, " "), F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(
+        F.call_function("shiftleft", one, F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))))
+
+
 def near_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """``a, b``: ids of distinct lines within ``edits`` edits; ``lines`` has ``line_id, line``, repeats allowed."""
     long = lines.filter(F.length("line") >= min_chars)
     index, probes = segment_keys(F.col("line"), edits)
-    keys = long.select("line_id", F.explode(F.concat(
-        F.transform(index, lambda k: F.struct(k.alias("key"), F.lit(True).alias("indexed"))),
-        F.transform(probes, lambda k: F.struct(k.alias("key"), F.lit(False).alias("indexed"))))).alias("k"))
-    keys = keys.select("line_id", "k.*").distinct()
-    left = keys.filter("indexed").select("key", F.col("line_id").alias("a"))
-    right = keys.filter("not indexed").select("key", F.col("line_id").alias("b"))
-    pairs = stored(left.join(right, "key").filter("a <> b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    left = long.select(F.explode(index).alias("key"), F.col("line_id").alias("a"), word_bits("line").alias("bits_a"))
+    right = long.select(F.explode(probes).alias("key"), F.col("line_id").alias("b"), word_bits("line").alias("bits_b"))
+    alike = (F.col("a") != F.col("b")) & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= 3 * edits)
+    both = left.distinct().withColumnRenamed("key", "key_a").join(right.distinct(), (F.col("key_a") == F.col("key")) & alike)
+    pairs = stored(both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
     texts = stored(long.join(sized_broadcast(wanted), "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
     both = (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
