@@ -46,7 +46,8 @@ URL_RULES = [
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, and by which rule."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    rows = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in zip(("host", "path", "verdict"), r))) for r in URL_RULES))
+    rules = spark.range(1).select(F.inline(rows))
     return url_rules.judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), rules)
 
 
