@@ -31,11 +31,7 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_LIMIT) -> DataFrame:
     """``df`` marked for broadcast when its estimated size is at most ``limit`` bytes."""
-    try:
-        small = estimated_bytes(df) <= limit
-    except Exception:
-        small = False
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df
 
 
 def people(m: Model) -> DataFrame:

@@ -15,7 +15,9 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
+from revline.functions.calendar import utc
 from revline.functions.labels import canonical_region, canonical_status
 from revline.functions.money import revenue_of
 from revline.operators.base import sized_broadcast
@@ -37,7 +39,7 @@ MAX_ORDER_ID = 20
 def apply_defaults(df: DataFrame, table: str = "sales_orders", now: dt.datetime | None = None) -> DataFrame:
     """Adds each omitted column of ``table`` with its default; columns ``df`` has are never filled,
     even where NULL.  Timestamp defaults take ``now``."""
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = utc(now)
     out = {}
     for col, (value, dtype) in DEFAULTS[table].items():
         if col not in df.columns:
@@ -141,19 +143,24 @@ def load_order_batch(m: Model, intake: DataFrame, sales_path: str, quarantine_pa
                      now: dt.datetime | None = None) -> LoadResult:
     """Insert-ignore load of ``intake`` into the sales table stored at ``sales_path``.
 
-    Quarantined rows are appended to ``quarantine_path`` with their reasons.  The added
+    Quarantined rows are appended to ``quarantine_path`` with their reasons, unless an earlier
+    run already put the same arrival there, so a rerun changes neither table.  The added
     rows are materialised before the append, since they are computed from the table
     being appended to.  Returns the added rows and the counts of added, skipped
     (stored or repeated order numbers) and quarantined rows.
     """
-    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = utc(now)
     rows, quarantine = added_rows(m, intake)
     rows = rows.checkpoint(eager=True)
     q = quarantine.withColumn("quarantined_at", F.lit(now).cast("timestamp")).checkpoint(eager=True)
     stored = rows.select(*[c for c in SALES_ORDERS.fieldNames() if c != "created_at"]) \
         .withColumn("created_at", F.lit(now).cast("timestamp"))
     stored.write.mode("append").parquet(sales_path)
-    q.write.mode("append").parquet(quarantine_path)
+    try:
+        earlier = m.spark.read.parquet(quarantine_path).select("seq")
+    except AnalysisException:  # the first load makes the table
+        earlier = q.select("seq").limit(0)
+    q.join(earlier, "seq", "left_anti").select(*q.columns).checkpoint(eager=True).write.mode("append").parquet(quarantine_path)
     total = intake.count()
     added = rows.count()
     quarantined = q.count()

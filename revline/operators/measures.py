@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revline.functions.calendar import month_key, month_range, month_start
+from revline.functions.calendar import add_months, month_key, month_range, month_start
 from revline.functions.labels import canonical_region
 from revline.functions.money import fraction, round_ratio, sum_or_zero, total, zero_if_null
 from revline.operators.base import catalogue, people, sales_with_revenue, sized_broadcast
@@ -100,15 +100,22 @@ def revenue_prior_year(m: Model, year: int = 2024) -> DataFrame:
     return out.select(month_key("month").alias("year_month"), "category", "revenue", "revenue_prior_year")
 
 
-def _overall_months(m: Model) -> DataFrame:
-    df = sales_with_revenue(m)
+def _overall_months(m: Model, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Completed revenue per month, from ``lo`` up to but not including ``hi``."""
+    df = sales_with_revenue(m, lo=lo, hi=hi)
     return df.groupBy(month_start("order_date").alias("month")).agg(total("revenue").alias("revenue"))
 
 
 def _with_shift(m: Model, first: str, last: str, months: int, name: str) -> DataFrame:
-    t = _overall_months(m)
-    grid = _grid(m.spark.range(1).select(), first, last)
-    return (grid.join(t, "month", "left").join(_shifted(t, [], months, name), "month", "left"))
+    """Months ``first`` to ``last`` with their revenue and, as ``name``, that of ``months`` before.
+
+    One scan covers both: the calendar is dense, so the earlier month is a fixed number of rows back.
+    """
+    start, hi = month_range(first, last)
+    lo = add_months(start, -months)
+    grid = _grid(m.spark.range(1).select(), f"{lo:%Y-%m}", last).join(_overall_months(m, lo, hi), "month", "left")
+    earlier = F.lag("revenue", months).over(Window.orderBy("month"))
+    return grid.withColumn(name, earlier).filter(F.col("month") >= F.lit(start))
 
 
 def yoy_growth(m: Model, year: int = 2024) -> DataFrame:
@@ -162,15 +169,14 @@ def revenue_mtd(m: Model, lo: dt.date = dt.date(2023, 1, 1), hi: dt.date = dt.da
 
 def revenue_qtd(m: Model, first: str = "2023-01", last: str = "2024-12") -> DataFrame:
     """Per month: revenue from the first day of its calendar quarter to the month's end."""
-    t = _overall_months(m)
     grid = _grid(m.spark.range(1).select(), first, last)
     w = (Window.partitionBy(F.trunc("month", "quarter")).orderBy("month")
          .rowsBetween(Window.unboundedPreceding, 0))
     # Months of the first quarter that precede ``first`` still count toward it.
-    lo, _ = month_range(first, last)
+    lo, hi = month_range(first, last)
     q0 = dt.date(lo.year, 3 * ((lo.month - 1) // 3) + 1, 1)
     pre = _grid(m.spark.range(1).select(), f"{q0:%Y-%m}", f"{lo:%Y-%m}").filter(F.col("month") < F.lit(lo))
-    out = grid.unionByName(pre).join(t, "month", "left")
+    out = grid.unionByName(pre).join(_overall_months(m, q0, hi), "month", "left")
     return (out.select("month", F.sum("revenue").over(w).cast(TOTAL).alias("revenue_qtd"))
                .filter(F.col("month") >= F.lit(lo))
                .select(month_key("month").alias("year_month"), "revenue_qtd"))

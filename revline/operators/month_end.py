@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revline.functions.calendar import add_months, month_key, months_frame
+from revline.functions.calendar import add_months, months_frame, utc
 from revline.operators.monthly import monthly_report_rows
 from revline.schemas import REPORT_CACHE
 from revline.sources.tables import Model
@@ -43,7 +43,7 @@ def _with_ids(rows: DataFrame, cache: DataFrame, now: dt.datetime) -> DataFrame:
     fresh = F.sum(F.when(F.col("_old_id").isNull(), 1).otherwise(0)).over(
         Window.orderBy("report_month").rowsBetween(Window.unboundedPreceding, 0))
     return (joined.withColumn("id", F.coalesce(F.col("_old_id"), top + fresh))
-                  .withColumn("generated_at", F.lit(now).cast("timestamp"))
+                  .withColumn("generated_at", F.lit(utc(now)).cast("timestamp"))
                   .select(*CACHE_COLUMNS))
 
 
@@ -92,4 +92,4 @@ def restate_late_months(m: Model, cache_path: str, now: dt.datetime = dt.datetim
 
 
 __all__ = ["read_report_cache", "store_report_cache", "close_month_report", "stale_months",
-           "restate_late_months", "month_key"]
+           "restate_late_months"]

@@ -37,6 +37,7 @@ from revline.operators.base import (
     sized_broadcast,
 )
 from revline.schemas import TOTAL
+from revline.session import checkpoint_root
 from revline.sources.tables import Model
 
 
@@ -229,6 +230,9 @@ def monthly_report_rows(m: Model, months: DataFrame) -> DataFrame:
                            "month", "salesperson_id", "product_id").agg(
         total(done).alias("revenue"), F.count(F.when(F.col("_done"), 1)).alias("orders"),
         average(done).alias("avg"), F.sum("revenue").alias("rev"), F.grouping_id().alias("_g"))
+    # The totals are small and feed four branches: stored once, the fact is read once.
+    checkpoint_root(m.spark)
+    sets = sets.checkpoint(eager=True)
     completed = sets.filter((F.col("_g") == 3) & (F.col("orders") > 0)).select("month", "revenue", "orders", "avg")
     prev = completed.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev"))
     in_months = F.col("month") >= F.lit(lo)

@@ -18,9 +18,10 @@ from revline.functions.formatting import dollars, grouped_integer
 from revline.functions.labels import canonical_category, canonical_region, is_completed
 from revline.functions.money import average, fraction, revenue_of, round_ratio, sum_or_zero, total, zero_if_null
 from revline.operators.base import catalogue, known_both, known_people, known_products, people, sales_with_revenue, sized_broadcast
-from revline.operators.measures import _grid, _overall_months, _shifted
+from revline.operators.measures import _grid, _with_shift, _shifted
 from revline.operators.rankings import regional_summary
 from revline.schemas import TOTAL
+from revline.session import checkpoint_root
 from revline.sources.tables import Model
 
 
@@ -86,9 +87,7 @@ def top_salespeople_table(m: Model, month: str = "2024-12", n: int = 10) -> Data
 
 def mom_waterfall(m: Model, year: int = 2024) -> DataFrame:
     """Each month of ``year``: revenue, the calendar month before and the unrounded growth."""
-    t = _overall_months(m)
-    grid = _grid(m.spark.range(1).select(), f"{year}-01", f"{year}-12")
-    out = grid.join(t, "month", "left").join(_shifted(t, [], 1, "prev_revenue"), "month", "left")
+    out = _with_shift(m, f"{year}-01", f"{year}-12", 1, "prev_revenue")
     return out.select(month_key("month").alias("year_month"), "revenue", "prev_revenue",
                       fraction(zero_if_null("revenue") - F.col("prev_revenue"), F.col("prev_revenue")).alias("mom_growth"))
 
@@ -183,6 +182,9 @@ def kpi_comparison(m: Model, month: str = "2024-12") -> DataFrame:
         sum_or_zero("revenue").alias("rev"), F.count(F.lit(1)).alias("n"),
         F.sum("revenue").alias("s"), F.count("revenue").alias("k"),
         F.grouping_id().alias("_g"))
+    # The totals are small and feed three branches: stored once, the fact is read once.
+    checkpoint_root(m.spark)
+    sets = sets.checkpoint(eager=True)
     stats = sets.filter(F.col("_g") == 3).select("_p", "rev", "n", "s", "k")
     sp = _leader_by_name(sets.filter(F.col("_g") == 1).select("_p", "salesperson_id", F.col("s").alias("rev")),
                          "salesperson_id", people(m), "salesperson", "top")

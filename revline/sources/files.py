@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from revline.schemas import SALES_ORDERS
 
-# The CSV export of salespersons: no created_at, 1/0 flags.
-SALESPERSONS_CSV_DDL = "id bigint, name string, email string, region string, hire_date date, is_active int"
+# Columns of the dimensions' CSV exports: no created_at, 1/0 flags.
+CSV_COLUMNS = {
+    "salespersons": "id bigint, name string, email string, region string, hire_date date, is_active int",
+    "products": "id bigint, product_name string, category string, unit_price decimal(10,2), is_active int",
+}
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a salespersons CSV export: header row, CRLF or LF line ends, ISO dates, 1/0 flags,
-    empty fields as NULL and double-quoted values kept exactly (inner and outer spaces too).
+def csv_scan(spark: SparkSession, path: str, table: str = "salespersons") -> DataFrame:
+    """Reads a dimension's CSV export: header row, CRLF or LF line ends, ISO dates, 1/0 flags, empty
+    fields as NULL and double-quoted values kept exactly, with a quote inside them doubled.
 
     The flag is read as an integer and then turned into a boolean, since a boolean column
     would not accept 1 and 0.
     """
-    df = (spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True)
+    df = (spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True).option("escape", '"')
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("dateFormat", "yyyy-MM-dd").option("mode", "FAILFAST")
-          .schema(SALESPERSONS_CSV_DDL).csv(path))
+          .schema(CSV_COLUMNS[table]).csv(path))
     return df.withColumn("is_active", F.when(F.col("is_active") == 1, True)
                          .when(F.col("is_active") == 0, False))
 

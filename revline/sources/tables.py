@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from revline.schemas import TABLES
@@ -40,12 +42,18 @@ def table_path(tables_dir: str, table: str) -> str:
 
 
 def table_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Reads one stored table as it is, all rows and statuses, refusing a differing schema.
+    """Reads one stored table as it is, all rows and statuses, refusing a differing schema in any file.
 
     ``path`` is the table's Parquet file or folder.  The read is lazy: filters and
     projections applied later reach the Parquet scan.
     """
-    return check_schema(spark.read.parquet(path), table)
+    try:
+        df = spark.read.option("mergeSchema", True).parquet(path)
+    except (PySparkException, Py4JJavaError) as e:
+        if "CANNOT_MERGE_SCHEMAS" not in str(e):
+            raise
+        raise SchemaMismatch(f"{table}: its files differ in their columns' types") from e
+    return check_schema(df, table)
 
 
 @dataclass

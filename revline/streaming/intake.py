@@ -77,7 +77,7 @@ def stream_order_intake(m: Model, source_dir: str, out_path: str, quarantine_pat
         raise q.exception()
     out = _stored(m.spark, out_path)
     if out is None:
-        return m.spark.createDataFrame([], "id bigint").select("id")
+        out = m.sales.limit(0).withColumn("revenue", revenue_of())
     return out.select(*OUTPUT_COLUMNS)
 
 

@@ -1,14 +1,18 @@
 """Loading: defaults, ids, insert-ignore rules, stored-key probe, reruns, quarantine, CSV round trip, upserts."""
 
+import csv
 import datetime as dt
 import os
 import tempfile
+import time
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import model, people_rows
 from revline.operators import ingest, month_end
+from revline.plans import export
 from revline.schemas import ORDER_INTAKE
 from revline.sources.files import csv_scan
 from revline.sources.tables import SchemaMismatch, model_of, table_scan
@@ -51,6 +55,7 @@ def test_load_is_insert_ignore_and_idempotent(spark):
     again = ingest.load_order_batch(m.with_tables(sales=spark.read.parquet(path)), batch, path, quarantine, NOW)
     assert again.added_count == 0
     assert spark.read.parquet(path).count() == 3
+    assert spark.read.parquet(quarantine).count() == 2  # a rerun quarantines nothing twice
     reasons = {r.order_id: r.reason for r in spark.read.parquet(quarantine).collect()}
     assert reasons["ORD-0400"] == "unknown salesperson" and reasons["ORD-0300"] == "invalid region"
 
@@ -71,18 +76,52 @@ def test_table_scan_refuses_a_changed_schema(spark):
     raise AssertionError("a differing schema must be refused")
 
 
-def test_csv_round_trip_keeps_text_exactly(spark):
-    # Made-up people for the test, with spaces, commas, quotes and accents.
-    people = people_rows(spark, [(1, "  Zoë, \"Z\" Example ", "North"), (2, "Plain Example", " south")])
-    people = people.withColumn("is_active", F.when(F.col("id") == 2, False).otherwise(True))
-    path = fresh("csv")
-    (people.drop("created_at").withColumn("is_active", F.col("is_active").cast("int")).coalesce(1)
-           .write.mode("overwrite").option("header", True).option("lineSep", "\r\n")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
-    assert b"\r\n" in open([os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv")][0], "rb").read()
-    back = {r.id: tuple(r) for r in csv_scan(spark, path).collect()}
-    want = {r.id: tuple(r) for r in people.drop("created_at").collect()}
-    assert back == want
+def test_table_scan_refuses_one_differing_file(spark):
+    path = fresh("scan-files")
+    rows = people_rows(spark, [(1, "Ann Example", "North")])
+    rows.write.mode("overwrite").parquet(path)
+    assert table_scan(spark, path, "salespersons").count() == 1
+    rows.withColumn("id", F.col("id").cast("int")).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        table_scan(spark, path, "salespersons")
+
+
+@pytest.mark.parametrize("table, header, rows", [
+    # Made-up people and products for the test, with spaces, commas, quotes and accents.
+    ("salespersons", "id,name,email,region,hire_date,is_active", [
+        (1, '  Zoë, "Z" Example ', None, "North", dt.date(2024, 1, 2), True), (2, 'Ann ""Q""', "a@example.com", " s", None, None)]),
+    ("products", "id,product_name,category,unit_price,is_active", [
+        (1, 'Desk, 24" "Pro"', "Hardware", D("2400.00"), False), (2, "Plain", None, D("129.99"), True), (3, "Ü ", "x", D("-1.00"), None)]),
+])
+def test_csv_files_of_other_writers(spark, tmp_path, table, header, rows):
+    with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as f:
+        writer = csv.writer(f)
+        writer.writerow(header.split(","))
+        writer.writerows([[int(v) if isinstance(v, bool) else v for v in r] for r in rows])
+    assert sorted(tuple(r) for r in csv_scan(spark, str(tmp_path), table).collect()) == rows
+
+
+def test_default_instant_does_not_depend_on_the_local_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        row = ingest.apply_defaults(spark.range(1), "products", dt.datetime(2025, 1, 1)).select(
+            F.unix_timestamp("created_at")).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert row[0] == 1735689600
+
+
+def test_a_second_refresh_replaces_the_first(spark):
+    out = fresh("dashboard")
+    order = (1, 1, 1, 1, "10.00", "0", dt.date(2024, 10, 5), "North", "Completed")
+    assert export.dashboard_refresh(model(spark, [order]), out).count() == 1
+    two = export.dashboard_refresh(model(spark, [order, (2, 1, 1, 3, "5.00", "0", dt.date(2024, 11, 5), " east", "completed"),
+                                                 (3, 1, 1, 3, "5.00", "0", dt.date(2024, 11, 5), "East", "Pending")]), out)
+    got = sorted((r.id, r.revenue, r.region, r.year, r.month, r.month_name, r.year_month) for r in two.collect())
+    assert got == [(1, D("10.0000"), "North", 2024, 10, "Oct", "2024-10"), (2, D("15.0000"), "East", 2024, 11, "Nov", "2024-11")]
+    assert export.dashboard_table(spark, out, "calendar").count() == 366
 
 
 def test_close_month_upserts_one_month_and_reruns_the_same(spark):

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from revline.operators import base, ingest, ledger, monthly, rankings
+from revline.operators import base, ingest, ledger, measures, monthly, rankings, reports
 from revline.sources.tables import load_model
 
 
@@ -70,3 +70,18 @@ def test_sized_broadcast_marks_only_sides_under_the_limit(m):
         assert "BroadcastHashJoin" not in plan(fact.join(refused, "id"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+@pytest.mark.parametrize("report, since", [
+    (measures.yoy_growth, "2023-01-01"), (measures.yoy_growth_label, "2023-01-01"), (measures.mom_trend_label, None),
+    (reports.mom_waterfall, "2023-12-01"), (measures.revenue_qtd, "2023-01-01")])
+def test_period_measures_scan_the_needed_months_once(m, report, since):
+    p = plan(report(m))
+    scans = [line for line in p.splitlines() if "FileScan" in line and "order_date" in line]
+    assert len(scans) == 1 and f"GreaterThanOrEqual(order_date,{since or ''}" in scans[0]
+
+
+def test_month_end_reports_read_the_fact_once(m, spark):
+    for report in (monthly.monthly_report, reports.kpi_comparison):
+        p = plan(report(m))
+        assert "sales_orders" not in p  # its totals were stored while the report was built
