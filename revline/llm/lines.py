@@ -91,9 +91,10 @@ def word_bits(line: Column | str) -> Column:
 def near_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """``a, b``: ids of distinct lines within ``edits`` edits; ``lines`` has ``line_id, line``, repeats allowed."""
     long = lines.filter(F.length("line") >= min_chars)
+    marked = long.withColumn("bits", word_bits("line"))  # once for each line, before it is given its keys
     index, probes = segment_keys(F.col("line"), edits)
-    left = long.select(F.explode(index).alias("key"), F.col("line_id").alias("a"), word_bits("line").alias("bits_a"))
-    right = long.select(F.explode(probes).alias("key"), F.col("line_id").alias("b"), word_bits("line").alias("bits_b"))
+    left = marked.select(F.explode(index).alias("key"), F.col("line_id").alias("a"), F.col("bits").alias("bits_a"))
+    right = marked.select(F.explode(probes).alias("key"), F.col("line_id").alias("b"), F.col("bits").alias("bits_b"))
     alike = (F.col("a") != F.col("b")) & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= 3 * edits)
     both = left.distinct().withColumnRenamed("key", "key_a").join(right.distinct(), (F.col("key_a") == F.col("key")) & alike)
     pairs = stored(both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
