@@ -20,24 +20,56 @@ from pyspark.sql import functions as F
 from revline.functions.calendar import add_months, month_key, month_range, month_start
 from revline.functions.labels import canonical_region
 from revline.functions.money import fraction, round_ratio, sum_or_zero, total, zero_if_null
-from revline.operators.base import catalogue, people, sales_with_revenue, sized_broadcast
+from revline.operators.base import people, sales_with_revenue, sized_broadcast, with_people, with_products
 from revline.schemas import TOTAL
 from revline.sources.tables import Model
 
 
-def _category_months(m: Model, completed=True) -> DataFrame:
-    """(month, canonical category) revenue totals; unknown products have category NULL."""
-    df = sales_with_revenue(m, completed_only=completed)
-    by_id = df.groupBy(month_start("order_date").alias("month"), "product_id").agg(F.sum("revenue").alias("rev"))
-    named = by_id.join(sized_broadcast(catalogue(m).select("product_id", "category")), "product_id", "left")
-    return named.groupBy("month", "category").agg(total("rev").alias("revenue"))
+# Period grains: the label's column name, its format and the period's length.
+GRAINS = {"day": ("date", "yyyy-MM-dd", "1 DAY"), "month": ("year_month", "yyyy-MM", "1 MONTH"),
+          "quarter": ("year_quarter", "yyyy-'Q'Q", "3 MONTH"), "year": ("year", "yyyy", "12 MONTH")}
+
+
+def _period(c: Column, grain: str) -> Column:
+    """First day of the ``grain`` that holds the date ``c``."""
+    return c if grain == "day" else F.trunc(c, grain)
+
+
+def _label(c: str, grain: str) -> Column:
+    name, pattern, _ = GRAINS[grain]
+    return F.date_format(c, pattern).alias(name)
+
+
+def totals(m: Model, by=(), grain: str = "month", where: dict | None = None, lo: dt.date | None = None,
+           hi: dt.date | None = None, period: str = "month") -> DataFrame:
+    """Completed revenue and orders per ``grain`` and the ``by`` columns, from ``lo`` up to ``hi``.
+
+    ``by`` and the keys of ``where`` (column to the values it may take) name any of region (of
+    the sale), category, product_name, salesperson and salesperson_region; sales of unknown
+    products or people have NULL there.  The fact is totalled by ids before names are joined.
+    """
+    where = where or {}
+    used = {*by, *where}
+    df = sales_with_revenue(m, lo=lo, hi=hi).withColumn("region", canonical_region("region"))
+    keys = [k for k, cols in (("region", {"region"}), ("product_id", {"category", "product_name"}),
+                              ("salesperson_id", {"salesperson", "salesperson_region"})) if used & cols]
+    t = df.groupBy(_period(F.col("order_date"), grain).alias(period), *keys).agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    if "product_id" in keys:
+        t = with_products(t, m, "left")
+    if "salesperson_id" in keys:
+        t = with_people(t, m, "left")
+    for column, values in where.items():
+        t = t.filter(F.col(column).isin(list(values)))
+    return t.groupBy(period, *by).agg(total("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+
+
+def _category_months(m: Model) -> DataFrame:
+    return totals(m, ["category"])
 
 
 def _region_months(m: Model) -> DataFrame:
-    """(month, canonical sale region) revenue totals and row counts over completed rows."""
-    df = sales_with_revenue(m).withColumn("region", canonical_region("region"))
-    return df.groupBy(month_start("order_date").alias("month"), "region").agg(
-        total("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    return totals(m, ["region"])
 
 
 def _grid(keys: DataFrame, first: str, last: str) -> DataFrame:
@@ -67,16 +99,14 @@ def _growth(cur: Column, prev: Column) -> Column:
     return fraction(zero_if_null(cur) - prev, prev)
 
 
-def total_revenue(m: Model) -> DataFrame:
-    """Completed revenue per (year_month, canonical product category)."""
-    return _category_months(m).select(month_key("month").alias("year_month"), "category",
-                                      F.col("revenue").alias("total_revenue"))
+def total_revenue(m: Model, by=("category",), grain: str = "month", where: dict | None = None) -> DataFrame:
+    """Completed revenue per period and ``by`` columns (see ``totals``)."""
+    return totals(m, by, grain, where).select(_label("month", grain), *by, F.col("revenue").alias("total_revenue"))
 
 
-def total_orders(m: Model) -> DataFrame:
-    """Completed order rows per (year_month, canonical sale region)."""
-    return _region_months(m).select(month_key("month").alias("year_month"), "region",
-                                    F.col("orders").alias("total_orders"))
+def total_orders(m: Model, by=("region",), grain: str = "month", where: dict | None = None) -> DataFrame:
+    """Completed order rows per period and ``by`` columns (see ``totals``)."""
+    return totals(m, by, grain, where).select(_label("month", grain), *by, F.col("orders").alias("total_orders"))
 
 
 def avg_order_value(m: Model, year: int = 2024) -> DataFrame:
@@ -264,8 +294,51 @@ def region_dense_rank(m: Model, year: int = 2024, regions=("North", "South", "Ce
     return sel.withColumn("dense_rank", F.dense_rank().over(Window.orderBy(F.col("revenue").desc())))
 
 
-__all__ = [
-    "total_revenue", "total_orders", "avg_order_value", "revenue_prior_year", "yoy_growth", "yoy_growth_label",
-    "revenue_ytd", "revenue_mtd", "revenue_qtd", "revenue_prior_month", "mom_growth_ratio", "mom_trend_label",
-    "salesperson_dense_rank", "is_top_salesperson", "region_revenue_share", "region_dense_rank",
-]
+def _dates(lo: dt.date, hi: dt.date, grain: str) -> Column:
+    """First days of the periods from ``lo`` up to ``hi``, one row each."""
+    return F.explode(F.sequence(F.lit(lo), F.lit(hi - dt.timedelta(days=1)), F.expr(f"INTERVAL {GRAINS[grain][2]}")))
+
+
+def _sources(m: Model, lo: dt.date, hi: dt.date, grain: str) -> DataFrame:
+    """Which days or months each period adds up, as (period, role, unit): its own (``now``), those a
+    month earlier (``pm``) and those a year earlier (``py``).  As long as the calendar, not the sales."""
+    units = m.spark.range(1).select(_dates(lo, hi, "day" if grain == "day" else "month").alias("u"))
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.add_months("u", -back).alias("unit"))
+                      for role, back in (("now", 0), ("pm", 1), ("py", 12))])
+    return units.select(_period(F.col("u"), grain).alias("period"), F.inline(roles))
+
+
+def measures_in_context(m: Model, by: str = "region", grain: str = "quarter", where: dict | None = None,
+                        first: str = "2024-01", last: str = "2024-12") -> DataFrame:
+    """The dashboard's measures side by side, per period from ``first`` to ``last`` and value of ``by``.
+
+    ``where`` slices columns to given values (see ``totals``).  The rows are the values that
+    ``by`` is sliced to or, without such a slice, those that occur; every period has each of
+    them.  Earlier and to-date figures look past ``first``; the share divides by all values of
+    ``by``.  One aggregate over one scan feeds all measures.
+    """
+    where = dict(where or {})
+    chosen = where.pop(by, None)
+    start, hi = month_range(first, last)
+    lo = dt.date(start.year, 1, 1)  # to-date sums begin in January
+    unit = "day" if grain == "day" else "month"
+    t = totals(m, [by], unit, where, add_months(lo, -12), hi, period="unit")
+
+    def at(role: str, c: str) -> Column:
+        return F.when(F.col("role") == role, F.col(c))
+
+    sums = (t.join(F.broadcast(_sources(m, lo, hi, grain)), "unit").groupBy("period", by).agg(
+        total(at("now", "revenue")).alias("total_revenue"), F.sum(at("now", "orders")).alias("total_orders"),
+        total(at("py", "revenue")).alias("revenue_prior_year"), total(at("pm", "revenue")).alias("revenue_prior_month")))
+    sums = sums.withColumn("_all", F.sum("total_revenue").over(Window.partitionBy("period")))
+    values = t.select(by).distinct() if chosen is None else m.spark.createDataFrame([(v,) for v in chosen], f"{by} string")
+    grid = values.select(by, _dates(lo, hi, grain).alias("period"))
+    to_date = Window.partitionBy(by, F.year("period")).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
+    out = _left(grid, sums, [by, "period"]).withColumn("revenue_ytd", F.sum("total_revenue").over(to_date).cast(TOTAL))
+    revenue = F.col("total_revenue")
+    return out.filter(F.col("period") >= _period(F.lit(start), grain)).select(
+        _label("period", grain), by, "total_revenue", F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),
+        F.coalesce(fraction("total_revenue", "total_orders"), F.lit(0.0)).alias("avg_order_value"),
+        "revenue_prior_year", _growth(revenue, F.col("revenue_prior_year")).alias("yoy_growth"),
+        "revenue_prior_month", _growth(revenue, F.col("revenue_prior_month")).alias("mom_growth"),
+        "revenue_ytd", F.coalesce(fraction("total_revenue", "_all"), F.lit(0.0)).alias(f"{by}_share"))

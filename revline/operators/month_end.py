@@ -15,9 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revline.functions.calendar import add_months, months_frame, utc
+from revline.functions.calendar import add_months, month_key, months_frame, utc
+from revline.functions.labels import is_completed
+from revline.functions.money import total
+from revline.operators.ingest import load_order_batch
 from revline.operators.monthly import monthly_report_rows
-from revline.schemas import REPORT_CACHE
+from revline.schemas import REPORT_CACHE, SALES_ORDERS
 from revline.sources.tables import Model
 
 CACHE_COLUMNS = [f.name for f in REPORT_CACHE.fields]
@@ -48,8 +51,11 @@ def _with_ids(rows: DataFrame, cache: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def _upsert(m: Model, cache_path: str, months: DataFrame, now: dt.datetime) -> DataFrame:
+    return _upsert_rows(m, cache_path, monthly_report_rows(m, months).drop("month"), now)
+
+
+def _upsert_rows(m: Model, cache_path: str, rows: DataFrame, now: dt.datetime) -> DataFrame:
     cache = read_report_cache(m.spark, cache_path)
-    rows = monthly_report_rows(m, months).drop("month")
     # Materialise before overwriting: the rows read the cache (ids) and the fact.
     new = _with_ids(rows, cache, now).checkpoint(eager=True)
     store_report_cache(new, cache_path)
@@ -91,5 +97,38 @@ def restate_late_months(m: Model, cache_path: str, now: dt.datetime = dt.datetim
     return _upsert(m, cache_path, affected, now)
 
 
+def restate_cascade(m: Model, cache_path: str, month: str = "2023-03", last: str = "2024-12",
+                    now: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Re-closes ``month`` and then each month after it, up to ``last``, for as long as the month has
+    no stored row or its growth differs from the stored one; returns the whole new cache."""
+    rows = monthly_report_rows(m, months_frame(m.spark, month, last)).drop("month")
+    stored = read_report_cache(m.spark, cache_path).select("report_month", F.col("mom_growth_pct").alias("_stored"))
+    settled = (rows.join(stored, "report_month")
+               .filter((F.col("report_month") > month) & F.col("mom_growth_pct").eqNullSafe(F.col("_stored"))))
+    end = settled.agg(F.min("report_month")).first()[0]
+    return _upsert_rows(m, cache_path, rows if end is None else rows.filter(F.col("report_month") < end), now)
+
+
+def month_end_run(m: Model, intake: DataFrame, sales_path: str, cache_path: str, quarantine_path: str,
+                  now: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    """Loads the waiting orders into the fact at ``sales_path``, then re-closes every month they touch
+    and the month after each, if that one is over at ``now``, in the cache at ``cache_path``.
+
+    Returns what changed: for each month with added orders their number and completed revenue, and
+    the month's new totals and growth.  A rerun adds no order and returns no row; months left open by a
+    run that stopped between the load and the close are found by ``restate_late_months``.
+    """
+    added = load_order_batch(m, intake, sales_path, quarantine_path, now).added
+    changes = (added.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders_added"),
+        total(F.when(is_completed("status"), F.col("revenue"))).alias("revenue_added"))).checkpoint(eager=True)
+    following = (changes.select(F.add_months("month", 1).alias("month"))
+                 .filter(F.col("month") < F.lit(add_months(utc(now).date(), 0))))
+    loaded = m.with_tables(sales=m.spark.read.schema(SALES_ORDERS).parquet(sales_path))
+    cache = _upsert(loaded, cache_path, changes.select("month").unionByName(following), now)
+    return changes.withColumn("report_month", month_key("month")).join(cache, "report_month").select(
+        "report_month", "orders_added", "revenue_added", "total_revenue", "total_orders", "mom_growth_pct")
+
+
 __all__ = ["read_report_cache", "store_report_cache", "close_month_report", "stale_months",
-           "restate_late_months"]
+           "restate_late_months", "restate_cascade", "month_end_run"]

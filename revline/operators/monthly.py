@@ -209,21 +209,28 @@ def month_top_product(m: Model, first: str = "2023-01", last: str = "2024-12",
                       F.col("product_name").alias("top_product"), F.col("rev").alias("top_revenue"))
 
 
+def _in_months(months: set[dt.date]) -> Column:
+    """Whether order_date lies in one of ``months``: a date range for each run of adjacent months."""
+    found = F.lit(False)
+    for start in sorted(d for d in months if add_months(d, -1) not in months):
+        end = start
+        while end in months:
+            end = add_months(end, 1)
+        found = found | in_range("order_date", start, end)
+    return found
+
+
 def monthly_report_rows(m: Model, months: DataFrame) -> DataFrame:
     """Cache-shaped summary rows for the months in ``months`` (a column ``month`` of first days).
 
-    Reads only the requested months and the month before the earliest one.
+    Reads only the requested months and the month before each.
     """
-    # One bounded row: the earliest and latest requested month, used as literal scan bounds.
-    lo, hi = months.agg(F.min("month"), F.max("month")).first()
-    if lo is None:
-        return months.limit(0)
-    first = add_months(lo, -1)
-    after = add_months(hi, 1)
-    # One scan of every status from the month before the first through the last month, and one
-    # aggregation: completed totals per month, and all-status totals per month and salesperson
-    # and per month and product for the leaders.
-    df = (sales_with_revenue(m, completed_only=False, lo=first, hi=after)
+    # As many values as there are months to summarise; they become literal scan bounds.
+    wanted = sorted(r.month for r in months.select("month").distinct().collect())
+    months = m.spark.createDataFrame([(d,) for d in wanted], "month date")
+    # One scan of every status in those months and one aggregation: completed totals per month, and
+    # all-status totals per month and salesperson and per month and product for the leaders.
+    df = (sales_with_revenue(m, completed_only=False).filter(_in_months({*wanted, *(add_months(d, -1) for d in wanted)}))
           .withColumn("month", month_start("order_date")).withColumn("_done", is_completed("status")))
     done = F.when(F.col("_done"), F.col("revenue"))
     sets = df.groupingSets([["month"], ["month", "salesperson_id"], ["month", "product_id"]],
@@ -235,7 +242,7 @@ def monthly_report_rows(m: Model, months: DataFrame) -> DataFrame:
     sets = sets.checkpoint(eager=True)
     completed = sets.filter((F.col("_g") == 3) & (F.col("orders") > 0)).select("month", "revenue", "orders", "avg")
     prev = completed.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev"))
-    in_months = F.col("month") >= F.lit(lo)
+    in_months = F.col("month").isin(wanted)
     people_top = _leader_from_totals(
         sets.filter((F.col("_g") == 1) & in_months).select("month", "salesperson_id", "rev"),
         "salesperson_id", people(m), "salesperson").select("month", F.col("salesperson").alias("top_salesperson"))

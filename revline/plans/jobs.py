@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revline.operators import detail, ledger, measures, monthly, quality, rankings, reports
+from revline.operators import detail, ledger, measures, monthly, quality, rankings, repair, reports
 from revline.plans import export, views
 from revline.session import work_dir
 from revline.sources.tables import load_model, table_path, table_scan
@@ -191,6 +191,11 @@ def region_dense_rank_job(spark, tables_dir):
     return measures.region_dense_rank(load_model(spark, tables_dir), YEAR, ("North", "South", "Central"))
 
 
+def measures_in_context_job(spark, tables_dir):
+    slicers = {"category": ["Software", "Hardware"], "region": ["North", "South", "West"]}
+    return measures.measures_in_context(load_model(spark, tables_dir), "region", "quarter", slicers, "2024-01", "2024-12")
+
+
 def executive_cards_job(spark, tables_dir):
     return reports.executive_cards(load_model(spark, tables_dir), YEAR)
 
@@ -247,6 +252,11 @@ def data_quality_audit_job(spark, tables_dir):
     return quality.data_quality_audit(load_model(spark, tables_dir))
 
 
+def repair_sales_fact_job(spark, tables_dir):
+    out = work_dir(spark, "repaired-sales")
+    return repair.repair_sales_fact(load_model(spark, tables_dir), f"{out}/sales", f"{out}/quarantine")
+
+
 def register_views_job(spark, tables_dir):
     return views.register_views(load_model(spark, tables_dir), AS_OF)
 
