@@ -24,7 +24,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Distinct words that a task keeps at a time; beyond it the table starts anew.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 250_000
+# Rows whose results are held before they are handed on.
+SLICE = 256
 
 _SPACES = re.compile(r" \s|\s |\0")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -41,6 +43,13 @@ def split_words(text: str) -> list[str]:
     return _CUT.split(text) if _SPACES.search(text) else text.replace(" ", "\0 ").split("\0")
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches in small parts: ids of a whole batch of long texts take more memory than the texts."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def encode(text: Column | str, vocabulary: str) -> Column:
     """The packed token ids of a text column."""
 
@@ -64,7 +73,7 @@ def encode(text: Column | str, vocabulary: str) -> Column:
                 table.update(zip(new, (array("I", e.ids).tobytes() for e in encoded)))
             return b"".join(map(table.__getitem__, words))
 
-        for texts in batches:
+        for texts in _slices(batches):
             yield pa.array((ids(t.as_py()) for t in texts), pa.binary(), size=len(texts))
 
     return of(text)
@@ -94,7 +103,7 @@ def decode(ids: Column | str, vocabulary: str) -> Column:
     @F.arrow_udf("string")
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         piece = pieces(vocabulary).__getitem__
-        for packed in batches:
+        for packed in _slices(batches):
             yield pa.array((b"".join(map(piece, array("I", p.as_py() or b""))).decode("utf-8", "replace")
                             for p in packed), pa.string(), size=len(packed))
 
