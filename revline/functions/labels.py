@@ -52,8 +52,3 @@ def canonical_status(c="status") -> Column:
 def is_completed(c="status") -> Column:
     """True for a status that is 'Completed' once trimmed, ignoring case; NULL-safe false."""
     return F.coalesce(F.lower(stripped(c)) == F.lit("completed"), F.lit(False))
-
-
-def list_position(c, values) -> Column:
-    """1-based position of a canonical label in its declared list, for list-order sorting."""
-    return F.array_position(F.array(*[F.lit(v) for v in values]), _col(c))

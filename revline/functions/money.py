@@ -109,6 +109,6 @@ def from_cents(c, dtype=TOTAL) -> Column:
 
 
 __all__ = [
-    "REVENUE", "TOTAL", "GROWTH", "revenue_of", "with_revenue", "round_ratio", "average", "growth_pct",
+    "revenue_of", "with_revenue", "round_ratio", "average", "growth_pct",
     "share_pct", "fraction", "zero_if_null", "sum_or_zero", "total", "cents", "from_cents",
 ]

@@ -271,5 +271,5 @@ def monthly_report(m: Model, first: str = "2023-01", last: str = "2024-12") -> D
 __all__ = [
     "monthly_revenue", "mom_growth", "moving_average", "next_month_growth", "monthly_kpi", "kpi_summary",
     "executive_feed", "month_totals", "month_calendar_growth", "month_top_salesperson", "month_top_product",
-    "monthly_report_rows", "monthly_report", "in_range",
+    "monthly_report_rows", "monthly_report",
 ]

@@ -54,14 +54,6 @@ def check_unique(df: DataFrame, table: str, column: str, key: Column | None = No
         F.lit(column).alias("column_name"), F.lit("unique").alias("rule"))
 
 
-def check_foreign_key(df: DataFrame, table: str, column: str, dim: DataFrame) -> DataFrame:
-    """Every row whose non-null ``column`` has no row in ``dim`` (keyed by its ``id``)."""
-    keys = sized_broadcast(dim.select(F.col("id").alias(column)))
-    return (df.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-              .select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"),
-                      F.lit(column).alias("column_name"), F.lit("foreign_key").alias("rule")))
-
-
 def _not_null(*cols):
     return [(c, "not_null", F.col(c).isNull()) for c in cols]
 
@@ -69,8 +61,9 @@ def _not_null(*cols):
 def data_quality_audit(m: Model) -> DataFrame:
     """All violations in sales_orders, salespersons and products.
 
-    The fact is scanned twice: once for the per-row rules, with both references checked
-    through broadcast key lookups in the same pass, and once for duplicated order ids.
+    The fact is scanned three times: once for the per-row rules, with both references checked
+    through broadcast key lookups in the same pass, and twice for duplicated order ids, which are
+    counted first and then matched back to their rows.
     """
     p, d = m.salespersons, m.products
     sp = sized_broadcast(p.select(F.col("id").alias("salesperson_id"), F.lit(True).alias("_sp")))

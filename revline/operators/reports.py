@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from revline.functions.calendar import add_months, month_key, month_range, month_start, parse_month, year_range
 from revline.functions.formatting import dollars, grouped_integer
-from revline.functions.labels import canonical_category, canonical_region, is_completed
-from revline.functions.money import average, fraction, revenue_of, round_ratio, sum_or_zero, total, zero_if_null
+from revline.functions.labels import canonical_region
+from revline.functions.money import average, fraction, round_ratio, sum_or_zero, total, zero_if_null
 from revline.operators.base import catalogue, known_both, known_people, known_products, people, sales_with_revenue, sized_broadcast
-from revline.operators.measures import _grid, _with_shift, _shifted
-from revline.operators.rankings import regional_summary
+from revline.operators.measures import _grid, _with_shift
 from revline.schemas import TOTAL
 from revline.session import checkpoint_root
 from revline.sources.tables import Model
@@ -260,6 +259,5 @@ def regional_breakdown(m: Model, year: int = 2024) -> DataFrame:
 __all__ = [
     "executive_cards", "monthly_trend", "revenue_by_dimension", "top_salespeople_table", "mom_waterfall",
     "category_product_tree", "top_products_table", "product_revenue_vs_orders", "region_scorecard",
-    "regional_trend", "region_vs_target", "kpi_comparison", "regional_breakdown", "regional_summary",
-    "canonical_category", "is_completed", "revenue_of", "month_range",
+    "regional_trend", "region_vs_target", "kpi_comparison", "regional_breakdown",
 ]

@@ -94,13 +94,3 @@ TABLES = {
     "products": PRODUCTS,
     "report_cache": REPORT_CACHE,
 }
-
-# Column length limits of the text columns, in characters.
-MAX_LENGTH = {
-    ("sales_orders", "order_id"): 20,
-    ("salespersons", "name"): 100,
-    ("salespersons", "email"): 150,
-    ("products", "product_name"): 150,
-    ("report_cache", "top_salesperson"): 100,
-    ("report_cache", "top_product"): 150,
-}

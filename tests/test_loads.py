@@ -2,7 +2,6 @@
 
 import csv
 import datetime as dt
-import os
 import tempfile
 import time
 from decimal import Decimal as D
@@ -15,7 +14,7 @@ from revline.operators import ingest, month_end
 from revline.plans import export
 from revline.schemas import ORDER_INTAKE
 from revline.sources.files import csv_scan
-from revline.sources.tables import SchemaMismatch, model_of, table_scan
+from revline.sources.tables import SchemaMismatch, table_scan
 
 NOW = dt.datetime(2025, 1, 1)
 

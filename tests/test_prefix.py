@@ -65,3 +65,13 @@ def test_month_ledger_same_for_any_partitioning(spark):
     assert a == b and len(a) == 199
     last = max(a, key=lambda i: (dt.date(2024, 12, 1 + i % 5), f"ORD-{i:04d}", i))
     assert a[last][0] == sum(D(f"{10 + i % 7}.00") * (1 + i % 4) for i in range(1, 200))
+
+
+def test_both_readers_of_a_running_sum_share_one_range_cut(spark):
+    # Cut twice, the ranges could differ and offsets would belong to other rows.
+    df = spark.range(5000).select((F.col("id") % 3).alias("g"), "id", (F.col("id") * 7 % 11).alias("v"))
+    out = running_sum(df, F.col("v"), [F.col("id")], ["g"], num_partitions=4)
+    out.collect()
+    plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    cuts = [line for line in plan.splitlines() if "rangepartitioning" in line and "ReusedExchange" not in line]
+    assert len(cuts) == 1 and "ReusedExchange" in plan
