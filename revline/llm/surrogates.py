@@ -8,10 +8,11 @@ a made-up value of the same type, derived from a secret key:
 * a card keeps its issuer's digit and has a valid check digit, an address has valid parts;
 * a name fits the gender of the form of address and the script it is written in.
 
-The same entity gets the same surrogate everywhere, however it is written (e-mails and names in
-any case, numbers with any separators).  Two entities never share a surrogate, and no surrogate is
+The same entity gets the same surrogate everywhere, however it is written (e-mails in any case,
+numbers with any separators, names after any form of address of the same gender).  Two entities never share a surrogate, and no surrogate is
 an entity of the corpus: each candidate is checked against all others, and one that is taken is
-derived anew from the next attempt.
+derived anew from the next attempt.  Later attempts lengthen e-mail addresses and secrets, so those with few or
+no others of their form (a password of six digits, or of asterisks) get one too.
 
 Texts without such data come back unchanged; a null text stays null.  Repeated rows are replaced
 alike.  An empty table gives an empty result.
@@ -62,8 +63,11 @@ def _kind(found: Column) -> Column:
 def _entity(kind: Column, found: Column) -> Column:
     """What stays the same however an entity is written."""
     digits = F.regexp_replace(found, r"\D", "")
+    gender = F.when(found.rlike(rf"^(?:{FEMALE})\b"), "f ").otherwise(F.lit("m "))
+    person = F.concat(gender, F.lower(F.regexp_replace(found, r"^\S+ ", "")))
     return (F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).when(kind == "ip", found)
-            .when(kind == "secret", F.regexp_replace(found, BEFORE_SECRET, "")).otherwise(F.lower(found)))
+            .when(kind == "secret", F.regexp_replace(found, BEFORE_SECRET, "")).when(kind == "name", person)
+            .otherwise(F.lower(found)))
 
 
 def _draw(seed: Column, place: Column, n: Column | int) -> Column:
@@ -92,7 +96,7 @@ def _check_digit(body: Column) -> Column:
 
 def _name(entity: Column, seed: Column) -> Column:
     """Given name (where there is one) and family name, without the form of address."""
-    female = entity.rlike(f"^(?:{FEMALE.lower()})\\b")
+    female = entity.startswith("f ")
     cyrillic = F.element_at(F.split(entity, " "), -1).rlike(r"\p{IsCyrillic}")
 
     def pick(names: list[str], place: int) -> Column:
@@ -113,17 +117,19 @@ def _candidate(key: str, attempt: int) -> Column:
     body = F.concat(F.left(entity, F.lit(1)), F.substring(mixed, 2, 14))
     octets = F.concat_ws(".", *((_draw(seed, F.lit(i), 254) + 1).cast("string") for i in range(4)))
     ending = F.regexp_extract(entity, r"\.[^.]+$", 0)
-    # Short addresses have few others of their form; later attempts make them longer.
-    email = F.concat(F.lit("x" * (attempt // 3)), _scramble(F.expr("left(entity, length(entity))"), seed))
+    longer = _scramble(F.lit("x" * (attempt // 3)), F.reverse(seed))
+    email = F.concat(longer, mixed)
     email = F.concat(F.left(email, F.length(email) - F.length(ending)), ending)
     return (F.when(kind == "card", F.concat(body, _check_digit(body))).when(kind == "ip", octets)
-            .when(kind == "email", email).when(kind == "name", _name(entity, seed)).otherwise(mixed))
+            .when(kind == "email", email).when(kind == "name", _name(entity, seed))
+            .when(kind == "secret", F.concat(mixed, longer)).otherwise(mixed))
 
 
 def assign_surrogates(entities: DataFrame, key: str, attempts: int = 50) -> DataFrame:
     """``kind, entity, surrogate`` for distinct ``kind, entity``, no surrogate twice and none an entity itself."""
     entities = stored(entities.select("kind", "entity").distinct(), "entities")
-    real = entities.select("kind", F.col("entity").alias("surrogate"))
+    person = F.initcap(F.substring("entity", F.lit(3), F.length("entity")))
+    real = entities.select("kind", F.when(F.col("kind") == "name", person).otherwise(F.col("entity")).alias("surrogate"))
     waiting, done = entities, None
     for attempt in range(attempts):
         tried = waiting.withColumn("surrogate", _candidate(key, attempt)).join(real, ["kind", "surrogate"], "left_anti")
