@@ -62,12 +62,6 @@ def months_frame(spark: SparkSession, first: str, last: str, name="month") -> Da
     return spark.range(n).select(F.add_months(F.lit(lo), F.col("id").cast("int")).alias(name))
 
 
-def days_frame(spark: SparkSession, lo: dt.date, hi: dt.date, name="date") -> DataFrame:
-    """One row per day from ``lo`` to ``hi`` inclusive."""
-    n = (hi - lo).days + 1
-    return spark.range(n).select(F.date_add(F.lit(lo), F.col("id").cast("int")).alias(name))
-
-
 def utc(moment: dt.datetime | None = None) -> dt.datetime:
     """``moment`` (default now) as an instant; without a time zone it is read as UTC, not as local time."""
     moment = moment or dt.datetime.now(dt.timezone.utc)

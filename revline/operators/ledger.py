@@ -2,8 +2,7 @@
 
 These are the reports whose literal SQL form -- a window over a whole year or
 month of orders -- would put that period into a single task.  They are built
-on ``running_sum`` and ``rank_desc`` instead, which keep every step spread over
-balanced range partitions.  The exact percentile is located from the
+on ``running_sum`` instead, which keeps every step spread over balanced range partitions.  The exact percentile is located from the
 histogram of distinct revenues with the same running counts, so it needs no
 per-group buffer of values either.
 """
@@ -39,32 +38,39 @@ def running_revenue(m: Model) -> DataFrame:
                       from_cents("_ytd").alias("ytd_running_total"), "month_total")
 
 
-def exact_percentile(df: DataFrame, value: str, p: float, by: list[str]) -> DataFrame:
+def value_counts(df: DataFrame, value: str, by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """How many rows of a group have each distinct ``value`` (``_k``), and the same table with the
+    number of rows that have it or a larger one (``_upto``); NULL comes last.
+
+    A value's rank is 1 + ``_upto`` - ``_k``.
+    """
+    hist = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_k"))
+    return hist, running_sum(hist, F.col("_k"), [F.col(value).desc_nulls_last()], by, out="_upto")
+
+
+def exact_percentile(hist: DataFrame, counted: DataFrame, value: str, p: float, by: list[str]) -> DataFrame:
     """Per group of ``by``: the ``p`` percentile of non-null ``value``, linearly interpolated
     between the order statistics at 0-based positions floor(p(n-1)) and ceil(p(n-1)).
 
-    Built from the histogram of distinct values and running counts, so it is exact
-    without buffering a group's values in one task.
+    Takes both tables of ``value_counts``, so it is exact without buffering a group's values
+    in one task.
     """
-    vals = df.filter(F.col(value).isNotNull())
-    hist = vals.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_k"))
-    counted = running_sum(hist, F.col("_k"), [F.col(value).asc()], by, out="_upto")
-    sizes = hist.groupBy(*by).agg(F.sum("_k").alias("_n"))
+    sizes = hist.filter(F.col(value).isNotNull()).groupBy(*by).agg(F.sum("_k").alias("_n"))
     # The position p(n-1) in exact decimal arithmetic, so floor and ceil are never off by one.
     at = F.lit(Decimal(str(p))).cast("decimal(20,18)") * (F.col("_n") - 1).cast("decimal(20,0)")
-    pos = sizes.select(*by, F.floor(at).cast("long").alias("_lo"), F.ceil(at).cast("long").alias("_hi"),
+    pos = sizes.select(*by, "_n", F.floor(at).cast("long").alias("_lo"), F.ceil(at).cast("long").alias("_hi"),
                        (at - F.floor(at)).cast("decimal(20,18)").alias("_frac"))
-    j = counted.join(F.broadcast(pos), by, "inner")
+    known = counted.filter(F.col(value).isNotNull()).join(F.broadcast(pos), by, "inner")
+    start = F.col("_n") - F.col("_upto")
 
     def covers(c: str):
-        # The value at 0-based position j is the distinct value whose count range [upto - k, upto) holds j.
-        return (F.col("_upto") - F.col("_k") <= F.col(c)) & (F.col(c) < F.col("_upto"))
+        # The value at ascending 0-based position c is the one whose range [start, start + k) holds c.
+        return (start <= F.col(c)) & (F.col(c) < start + F.col("_k"))
 
-    lo = j.filter(covers("_lo")).select(*by, F.col(value).alias("_vlo"), "_frac")
-    hi = j.filter(covers("_hi")).select(*by, F.col(value).alias("_vhi"))
-    both = lo.join(hi, by, "inner")
+    lo = known.filter(covers("_lo")).select(*by, F.col(value).alias("_vlo"), "_frac")
+    hi = known.filter(covers("_hi")).select(*by, F.col(value).alias("_vhi"))
     interp = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
-    return both.select(*by, interp.alias("percentile"))
+    return lo.join(hi, by, "inner").select(*by, interp.alias("percentile"))
 
 
 def month_order_ledger(m: Model, month: str = "2024-12", p: float = 0.9) -> DataFrame:
@@ -73,8 +79,7 @@ def month_order_ledger(m: Model, month: str = "2024-12", p: float = 0.9) -> Data
     the month's interpolated ``p`` percentile.
 
     The rank and the percentile share one histogram of distinct revenues and one running
-    count over it: a value's rank is 1 + the count of larger values, and its positions in
-    ascending order are the non-null count minus that running count.
+    count over it.
     """
     lo, hi = month_range(month, month)
     df = with_products(with_people(sales_with_revenue(m, lo=lo, hi=hi), m), m).select(
@@ -82,25 +87,10 @@ def month_order_ledger(m: Model, month: str = "2024-12", p: float = 0.9) -> Data
         canonical_region("region").alias("region"), "revenue", "order_date",
         month_start("order_date").alias("_month"))
     run = running_sum(df, cents("revenue"), [F.col(c) for c in _ORDER], ["_month"], out="_run")
-    hist = df.groupBy("_month", "revenue").agg(F.count(F.lit(1)).alias("_k"))
-    counted = running_sum(hist, F.col("_k"), [F.col("revenue").desc_nulls_last()], ["_month"], out="_upto")
+    hist, counted = value_counts(df, "revenue", ["_month"])
     ranks = counted.select(F.col("_month").alias("_rm"), F.col("revenue").alias("_rv"),
                            (F.col("_upto") - F.col("_k") + 1).cast("int").alias("order_rank"))
-    sizes = hist.filter(F.col("revenue").isNotNull()).groupBy("_month").agg(F.sum("_k").alias("_n"))
-    at = F.lit(Decimal(str(p))).cast("decimal(20,18)") * (F.col("_n") - 1).cast("decimal(20,0)")
-    pos = sizes.select("_month", "_n", F.floor(at).cast("long").alias("_lo"), F.ceil(at).cast("long").alias("_hi"),
-                       (at - F.floor(at)).cast("decimal(20,18)").alias("_frac"))
-    j = counted.filter(F.col("revenue").isNotNull()).join(F.broadcast(pos), "_month", "inner")
-    start = F.col("_n") - F.col("_upto")
-
-    def covers(c: str):
-        # The value at ascending 0-based position c is the one whose range [start, start + k) holds c.
-        return (start <= F.col(c)) & (F.col(c) < start + F.col("_k"))
-
-    vlo = j.filter(covers("_lo")).select("_month", F.col("revenue").alias("_vlo"), "_frac")
-    vhi = j.filter(covers("_hi")).select("_month", F.col("revenue").alias("_vhi"))
-    pct = vlo.join(vhi, "_month").select(
-        "_month", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("percentile"))
+    pct = exact_percentile(hist, counted, "revenue", p, ["_month"])
     ranked = run.join(ranks, (run["_month"] == ranks["_rm"]) & run["revenue"].eqNullSafe(ranks["_rv"]), "inner")
     out = ranked.join(F.broadcast(pct), "_month", "left")
     return out.select("id", "order_id", "salesperson", "product_name", "category", "region", "revenue",
@@ -116,12 +106,7 @@ def approx_top_decile_flag(m: Model, p: float = 0.9, accuracy: int = 10000) -> D
     partitions, so months of any size fit in memory.
     """
     df = sales_with_revenue(m).filter(F.col("revenue").isNotNull()).withColumn("_month", month_start("order_date"))
-    th = df.groupBy("_month").agg(F.count(F.lit(1)).alias("orders"),
-                                  F.percentile_approx("revenue", p, accuracy).cast(REVENUE).alias("threshold"))
-    flagged = (df.join(F.broadcast(th.select("_month", "threshold")), "_month", "inner")
-                 .groupBy("_month").agg(F.count(F.when(F.col("revenue") > F.col("threshold"), 1)).alias("flagged")))
-    return th.join(flagged, "_month", "inner").select(month_key("_month").alias("report_month"), "orders",
-                                                      "threshold", "flagged")
-
-
-__all__ = ["running_revenue", "exact_percentile", "month_order_ledger", "approx_top_decile_flag"]
+    th = df.groupBy("_month").agg(F.percentile_approx("revenue", p, accuracy).cast(REVENUE).alias("threshold"))
+    return (df.join(F.broadcast(th), "_month", "inner").groupBy("_month", "threshold")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count(F.when(F.col("revenue") > F.col("threshold"), 1)).alias("flagged"))
+            .select(month_key("_month").alias("report_month"), "orders", "threshold", "flagged"))

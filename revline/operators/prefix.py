@@ -1,4 +1,4 @@
-"""Ordered running sums and ranks that stay parallel at any size.
+"""Ordered running sums that stay parallel at any size.
 
 A SQL window such as ``SUM(x) OVER (PARTITION BY year ORDER BY ...)`` sends a
 whole year of rows to one task.  ``running_sum`` computes the same values in
@@ -18,9 +18,6 @@ of range bounds; where a session disables exchange reuse, the tagged rows are
 checkpointed instead.  A lost executor only re-runs map tasks into the same
 fixed bounds, so partition numbers stay consistent.  Inside a task the pass resets at every change of
 (partition, group), so the result does not depend on how rows are laid out.
-
-``rank_desc`` builds a revenue rank the same way: ranks come from running
-counts over the distinct values, then join back to the rows.
 """
 
 from __future__ import annotations
@@ -145,29 +142,3 @@ def running_sum(df: DataFrame, value: Column, order_by: list[Column], partition_
     if count_out:
         result = result.withColumn(count_out, count)
     return result.drop(_V, _PID, _OS, _OC, _LS, _LC, _LI, "_o_part", *[f"_o_{c}" for c in partition_by])
-
-
-def rank_desc(df: DataFrame, value: str, partition_by: list[str] = (), out: str = "rank",
-              dense_out: str | None = None, num_partitions: int | None = None,
-              few_groups: bool = True) -> DataFrame:
-    """Adds ``out`` = 1 + the number of rows of the same group with a larger ``value``.
-
-    NULL values rank below every other value and tie with each other.  ``dense_out``, when
-    given, adds 1 + the number of distinct larger values.  Computed from the histogram of
-    distinct values, so no task ever holds a whole group.
-    """
-    partition_by = list(partition_by)
-    hist = df.groupBy(*partition_by, value).agg(F.count(F.lit(1)).alias("_rk_n"))
-    order = [F.col(value).desc_nulls_last()]
-    ranked = running_sum(hist, F.col("_rk_n"), order, partition_by, out="_rk_upto",
-                         num_partitions=num_partitions, few_groups=few_groups)
-    cols = [*partition_by, value, (F.col("_rk_upto") - F.col("_rk_n") + 1).cast("int").alias(out)]
-    if dense_out:
-        ranked = running_sum(ranked, F.lit(1), order, partition_by, out="_rk_dense",
-                             num_partitions=num_partitions, few_groups=few_groups)
-        cols.append(F.col("_rk_dense").cast("int").alias(dense_out))
-    ranks = ranked.select(*cols)
-    keys = [*partition_by, value]
-    r = ranks.select(*[F.col(k).alias(f"_rk_{k}") for k in keys], *[c for c in ranks.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(r[f"_rk_{k}"]) for k in keys])
-    return df.join(r, cond, "inner").drop(*[f"_rk_{k}" for k in keys])

@@ -15,10 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revline.functions.labels import canonical_category, canonical_region, canonical_status, stripped
-from revline.operators.base import sized_broadcast
+from revline.operators.base import BROADCAST_LIMIT, sized_broadcast
 from revline.session import checkpoint_root
 from revline.sources.tables import Model
 
+# What a broadcast row takes beside its text.
+ROW_BYTES = 32
+
 COLUMNS = ["table_name", "row_id", "column_name", "rule"]
 
 
@@ -31,23 +34,20 @@ def check_columns(df: DataFrame, table: str, rules: list[tuple[str, str, Column]
               .select(F.lit(table).alias("table_name"), "row_id", "v.column_name", "v.rule"))
 
 
-# Most duplicated keys that are broadcast back to the table; more fall back to a shuffle join.
-DUPLICATE_BROADCAST_ROWS = 2_000_000
-
-
 def check_unique(df: DataFrame, table: str, column: str, key: Column | None = None) -> DataFrame:
     """Every row whose ``key`` (by default the column itself) occurs more than once.
 
     Counting per key combines map-side, so a heavily repeated key never lands whole in one
-    task.  The duplicated keys are then stored (reliable checkpoint) and counted: when they
-    are few, which is the usual case, they are broadcast and the table is matched against
+    task.  The duplicated keys are then stored (reliable checkpoint) and measured: when they
+    are small, which is the usual case, they are broadcast and the table is matched against
     them in one scan without a second shuffle; otherwise a shuffle join matches them.
     """
     k = key if key is not None else F.col(column)
     keyed = df.select("id", k.alias("_k")).filter(F.col("_k").isNotNull())
     checkpoint_root(df.sparkSession)
     dups = keyed.groupBy("_k").count().filter("count > 1").select("_k").checkpoint(eager=True)
-    if dups.count() <= DUPLICATE_BROADCAST_ROWS:
+    size = dups.agg(F.sum(F.octet_length(F.col("_k").cast("string")) + ROW_BYTES)).first()[0] or 0
+    if size <= BROADCAST_LIMIT:
         dups = F.broadcast(dups)
     return keyed.join(dups, "_k", "left_semi").select(
         F.lit(table).alias("table_name"), F.col("id").alias("row_id"),

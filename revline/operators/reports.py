@@ -17,7 +17,7 @@ from revline.functions.calendar import add_months, month_key, month_range, month
 from revline.functions.formatting import dollars, grouped_integer
 from revline.functions.labels import canonical_region
 from revline.functions.money import average, fraction, round_ratio, sum_or_zero, total, zero_if_null
-from revline.operators.base import catalogue, known_both, known_people, known_products, people, sales_with_revenue, sized_broadcast
+from revline.operators.base import catalogue, known_both, known_people, people, sales_with_revenue, sized_broadcast
 from revline.operators.measures import _grid, _with_shift
 from revline.schemas import TOTAL
 from revline.session import checkpoint_root
@@ -92,11 +92,9 @@ def mom_waterfall(m: Model, year: int = 2024) -> DataFrame:
 
 
 def _product_totals(m: Model) -> DataFrame:
-    """Completed rows of known products reduced per product id, then named."""
-    df = known_products(sales_with_revenue(m), m)
-    by_id = df.groupBy("product_id").agg(F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("n"),
-                                         F.sum("quantity").alias("units"),
-                                         F.count("revenue").alias("nn"))
+    """Completed rows reduced per product id, then named; unknown products drop out with the names."""
+    by_id = sales_with_revenue(m).groupBy("product_id").agg(
+        F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"))
     return by_id.join(sized_broadcast(catalogue(m)), "product_id", "inner")
 
 

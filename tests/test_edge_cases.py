@@ -141,7 +141,7 @@ def test_unique_check_flags_every_row_of_a_repeated_key(spark, monkeypatch):
     want = [(1,), (3,), (7,)]
     assert sorted(rows(quality.check_unique(df, "t", "order_id"), "row_id")) == want
     # Above the broadcast bound the duplicated keys are matched by a shuffle join instead.
-    monkeypatch.setattr(quality, "DUPLICATE_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(quality, "BROADCAST_LIMIT", 0)
     assert sorted(rows(quality.check_unique(df, "t", "order_id"), "row_id")) == want
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from builders import model
-from revline.operators.ledger import exact_percentile, month_order_ledger
-from revline.operators.prefix import rank_desc, running_sum
+from revline.operators.ledger import exact_percentile, month_order_ledger, value_counts
+from revline.operators.prefix import running_sum
 
 
 def _data(spark, n=3000, seed=7):
@@ -31,14 +31,15 @@ def test_running_sum_equals_window(spark, parts):
     assert j.filter(~F.col("run").eqNullSafe(F.col("run2")) | (F.col("cnt") != F.col("cnt2"))).count() == 0
 
 
-def test_rank_desc_equals_window(spark):
+def test_rank_from_value_counts_equals_window(spark):
     df = _data(spark).withColumn("v", F.col("v").cast("decimal(12,2)"))
-    got = rank_desc(df, "v", ["g"], out="rk", dense_out="drk", num_partitions=4)
+    _, counted = value_counts(df, "v", ["g"])
+    got = counted.withColumn("rk", F.col("_upto") - F.col("_k") + 1)
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
-    want = df.select("id", F.rank().over(w).alias("rk2"), F.dense_rank().over(w).alias("drk2"))
-    j = got.join(want, "id")
+    want = df.select(F.col("g").alias("g2"), F.col("v").alias("v2"), F.rank().over(w).alias("rk2"))
+    j = got.join(want, F.col("g").eqNullSafe(F.col("g2")) & F.col("v").eqNullSafe(F.col("v2")))
     assert j.count() == 3000
-    assert j.filter((F.col("rk") != F.col("rk2")) | (F.col("drk") != F.col("drk2"))).count() == 0
+    assert j.filter(F.col("rk") != F.col("rk2")).count() == 0
 
 
 def test_exact_percentile_interpolates_like_numpy(spark):
@@ -46,7 +47,7 @@ def test_exact_percentile_interpolates_like_numpy(spark):
     rnd = random.Random(3)
     vals = [D(rnd.randint(0, 100000)) / 100 for _ in range(997)] + [D("5.00")] * 50
     df = spark.createDataFrame([(1, v) for v in vals] + [(1, None)], "g int, v decimal(12,2)")
-    got = exact_percentile(df, "v", 0.9, ["g"]).first().percentile
+    got = exact_percentile(*value_counts(df, "v", ["g"]), "v", 0.9, ["g"]).first().percentile
     want = np.percentile(np.array([float(v) for v in vals]), 90, method="linear")
     assert abs(float(got) - want) < 1e-9
 
