@@ -8,7 +8,8 @@ text that a third of all documents share from filling one task.
 
 The directory is addressed by the leading bits of the hash.  It starts with one bucket and
 doubles where a bucket holds more than ``capacity`` entries, so each bucket is a contiguous
-range of hashes of bounded size.  One task owns a bucket and writes its file; a lookup joins
+range of hashes of bounded size (past 2 ** MAX_DEPTH times ``capacity`` entries, buckets grow
+with the table).  One task owns a bucket and writes its file; a lookup joins
 on bucket, hash and digest.
 
 Null counts as the empty text.  Of rows with equal texts the largest id stays; repeated rows
