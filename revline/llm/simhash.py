@@ -155,19 +155,32 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
     return blocks.mapInArrow(compare, "a long, b long")
 
 
-def near_groups(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row; the component is named by its smallest id."""
-    prints = stored(docs.select("doc_id", fingerprint("text", width).alias("fingerprint")), "simhash-prints")
-    nodes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-nodes")
+def _grouped(docs: DataFrame, width: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id, text_hash, fingerprint``, and each fingerprint's ``stays``: the row that stands for its group.
+
+    That row has the smallest id, nulls last, and of equal ids the smallest text hash.
+    """
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint("text", width).alias("fingerprint")),
+                    "simhash-prints")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    nodes = stored(prints.groupBy("fingerprint").agg(F.min(row).alias("first")), "simhash-nodes")
     roots = component_roots(near_links(nodes.select("fingerprint"), radius))
     rooted = nodes.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = stored(rooted.join(groups, "root").select("fingerprint", "component_id"), "simhash-groups")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
+    groups = rooted.groupBy("root").agg(F.min("first").alias("stays"))
+    return prints, stored(rooted.join(groups, "root").select("fingerprint", "stays"), "simhash-groups")
+
+
+def near_groups(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for every row; the component is named by its smallest id."""
+    prints, groups = _grouped(docs, width, radius)
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", F.col("stays.doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one row for each group of near duplicates: that with the smallest id."""
-    groups = near_groups(docs, width, radius).select(F.col("component_id").alias("doc_id")).distinct()
-    return keep_rows(docs, groups, {"doc_id": F.col("doc_id")})
+    """``docs`` with one row for each group of near duplicates: that with the smallest id.
+
+    The row is matched by id and text, so groups whose ids are null or the same keep a row each.
+    """
+    kept = _grouped(docs, width, radius)[1].select("stays.doc_id", "stays.text_hash").distinct()
+    return keep_rows(docs, kept, {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")})

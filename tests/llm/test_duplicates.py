@@ -60,6 +60,16 @@ def test_near_groups(docs):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_groups_with_null_or_equal_ids_keep_a_row_each(spark):
+    texts = ["amber birch cedar delta", "ember fjord grove heath", "islet jetty knoll larch"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[1]), (7, texts[2]), (7, texts[0].upper()), (None, texts[2]), (7, texts[2])]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.drop_near_copies(df).collect()
+    assert sorted((r.doc_id, r.text.lower()) for r in kept) == [(7, t) for t in texts]
+    unnamed = simhash.drop_near_copies(df.filter("doc_id is null")).collect()
+    assert sorted(r.text for r in unnamed) == texts
+
+
 def test_near_pairs_of_any_radius():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 2**63, 40, dtype=np.uint64)
