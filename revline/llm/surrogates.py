@@ -8,6 +8,10 @@ a made-up value of the same type, derived from a secret key:
 * a card keeps its issuer's digit and has a valid check digit, an address has valid parts;
 * a name fits the gender of the form of address and the script it is written in.
 
+Names keep all their parts together: several given names, initials, hyphens, apostrophes, particles.
+Given and family names have surrogates of their own, so "Mr John Smith", "Mr Smith" and a mere
+"Smith" elsewhere in the same text still share a family name.
+
 The same entity gets the same surrogate everywhere, however it is written (e-mails in any case,
 numbers with any separators, names after any form of address of the same gender).  Two entities never share a surrogate, and no surrogate is
 an entity of the corpus: each candidate is checked against all others, and one that is taken is
@@ -27,12 +31,19 @@ from revline.llm.common import free_name, stored
 
 MALE = "Mr|Herr|Señor|Monsieur|господин"
 FEMALE = "Mrs|Ms|Frau|Señora|Madame|госпожа"
-NAME = rf"\b(?:{MALE}|{FEMALE})\b\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+RANK = "Dr|Prof|Professor|Doctor|доктор|профессор"
+TITLE = rf"(?:(?:{MALE}|{FEMALE}|{RANK})\b\.? )(?:(?:{RANK})\b\.? )*"
+WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+"
+PARTICLE = "von|van|der|den|de|del|della|di|da|dos|la|le|du|zu|ten|ter|bin|al"
+NAME = rf"\b{TITLE}(?:(?:(?:\p{{Lu}}\.)+|(?:{PARTICLE})\b|{WORD}) ){{0,8}}{WORD}"
+# Ten digits in threes and fours, perhaps after a country code.
+SHORT_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?:\+?1)?[2-9]\d{2}[2-9]\d{6}(?!\d)"
 # Every pattern begins where no earlier character could belong to it, so a long word is read once.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
-    "card": r"(?<![\p{N}.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?!\d)",
-    "phone": r"(?<![\p{N}.+(-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
+    "card": r"(?<![\p{N}.-])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"
+            r"|3[0689]\d{2}[ -]?\d{6}[ -]?\d{4}|4\d{12})(?!\d)",
+    "phone": rf"(?<![\p{{N}}.+(-])(?:{SHORT_PHONE}|\+\d(?:[ ./-]?\(?\d\)?){{7,14}}(?!\d))",
     "ip": r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "secret": r"\b(?i:password|passwd|token|secret|api_?key)\s?[=:]\s?\"?[^\s\"]{6,}|\bAKIA[0-9A-Z]{16}\b",
     "name": NAME,
@@ -60,14 +71,44 @@ def _kind(found: Column) -> Column:
     return kind
 
 
-def _entity(kind: Column, found: Column) -> Column:
-    """What stays the same however an entity is written."""
+def _family(name: Column) -> Column:
+    """The last word of a name."""
+    return F.regexp_extract(name, r"\S+$", 0)
+
+
+def _families(found: Column) -> Column:
+    """The family names among a text's occurrences as alternatives of a pattern, longest first; null if there are none."""
+    names = F.array_distinct(F.transform(F.filter(found, lambda f: f.rlike(f"^{NAME}$")), _family))
+    by_length = F.transform(F.reverse(F.array_sort(F.transform(names, lambda n: F.struct(F.length(n), n.alias("n"))))), lambda s: s["n"])
+    return F.when(F.size(names) > 0, F.array_join(by_length, "|"))
+
+
+def _with_families(families: Column) -> Column:
+    """The pattern of everything to replace in a text that has these family names."""
+    return F.concat(F.lit(ANY + r"|(?<![\p{L}\p{M}\p{N}])(?:"), families, F.lit(r")(?![\p{L}\p{M}\p{N}])"))
+
+
+def _gender(name: Column, others: Column) -> Column:
+    """``f`` or ``m``, by the form of address, or else by that of the same family name among ``others``."""
+    gendered = rf"^(?:{MALE}|{FEMALE})\b"
+    known = F.get(F.filter(others, lambda o: o.rlike(gendered) & (_family(o) == _family(name))), F.lit(0))
+    return F.when(F.when(name.rlike(gendered), name).otherwise(known).rlike(rf"^(?:{FEMALE})\b"), "f ").otherwise(F.lit("m "))
+
+
+def _given(name: Column) -> Column:
+    """The given names and initials of a name, in lower case; null if there are none."""
+    inner = F.regexp_replace(F.regexp_replace(name, rf"^{TITLE}", ""), r"\S+$", "")
+    given = F.trim(F.regexp_replace(inner, rf"\b(?:{PARTICLE}) ", ""))
+    return F.when(given != "", F.lower(given))
+
+
+def _entity(kind: Column, found: Column, gender: Column) -> Column:
+    """What stays the same however an entity is written; of a name, the family name."""
     digits = F.regexp_replace(found, r"\D", "")
-    gender = F.when(found.rlike(rf"^(?:{FEMALE})\b"), "f ").otherwise(F.lit("m "))
-    person = F.concat(gender, F.lower(F.regexp_replace(found, r"^\S+ ", "")))
-    return (F.when(kind == "phone", F.right(digits, F.lit(10))).when(kind == "card", digits).when(kind == "ip", found)
-            .when(kind == "secret", F.regexp_replace(found, BEFORE_SECRET, "")).when(kind == "name", person)
-            .otherwise(F.lower(found)))
+    phone = F.when(found.rlike(f"^(?:{SHORT_PHONE})$"), F.right(digits, F.lit(10))).otherwise(F.concat(F.lit("+"), digits))
+    return (F.when(kind == "phone", phone).when(kind == "card", digits).when(kind == "ip", found)
+            .when(kind == "secret", F.regexp_replace(found, BEFORE_SECRET, ""))
+            .when(kind == "name", F.concat(gender, F.lower(_family(found)))).otherwise(F.lower(found)))
 
 
 def _draw(seed: Column, place: Column, n: Column | int) -> Column:
@@ -94,19 +135,19 @@ def _check_digit(body: Column) -> Column:
     return ((10 - F.aggregate(doubled, F.lit(0), lambda a, b: a + b) % 10) % 10).cast("string")
 
 
-def _name(entity: Column, seed: Column) -> Column:
-    """Given name (where there is one) and family name, without the form of address."""
+def _name(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
+    """A given or a family name; later attempts at a given name are double names."""
     female = entity.startswith("f ")
-    cyrillic = F.element_at(F.split(entity, " "), -1).rlike(r"\p{IsCyrillic}")
+    cyrillic = entity.rlike(r"\p{IsCyrillic}")
 
-    def pick(names: list[str], place: int) -> Column:
-        return F.get(F.array(*map(F.lit, names)), _draw(seed, F.lit(place), len(names)))
+    def pick(names: list[str]) -> Column:
+        return F.get(F.array(*map(F.lit, names)), _draw(seed, F.lit(0), len(names)))
 
-    given = F.when(cyrillic, F.when(female, pick(GIVEN["cyrillic"]["female"], 0)).otherwise(pick(GIVEN["cyrillic"]["male"], 0))) \
-        .otherwise(F.when(female, pick(GIVEN["latin"]["female"], 0)).otherwise(pick(GIVEN["latin"]["male"], 0)))
+    given = F.when(cyrillic, F.when(female, pick(GIVEN["cyrillic"]["female"])).otherwise(pick(GIVEN["cyrillic"]["male"]))) \
+        .otherwise(F.when(female, pick(GIVEN["latin"]["female"])).otherwise(pick(GIVEN["latin"]["male"])))
     ends = F.when(cyrillic, F.when(female, "ова").otherwise("ов")).otherwise(F.lit("er"))
     family = F.initcap(F.concat(_scramble(F.when(cyrillic, "банокир").otherwise(F.lit("lanomir")), seed), ends))
-    return F.when(F.size(F.split(entity, " ")) > 2, F.concat_ws(" ", given, family)).otherwise(family)
+    return F.when(kind == "name", family).otherwise(F.concat_ws("-", given, family) if attempt else given)
 
 
 def _candidate(key: str, attempt: int) -> Column:
@@ -114,14 +155,16 @@ def _candidate(key: str, attempt: int) -> Column:
     kind, entity = F.col("kind"), F.col("entity")
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, entity, F.lit(str(attempt))), 256)
     mixed = _scramble(entity, seed)
-    body = F.concat(F.left(entity, F.lit(1)), F.substring(mixed, 2, 14))
+    body = F.concat(F.left(entity, F.lit(1)), F.substring(mixed, F.lit(2), F.length(entity) - 2))
+    abroad = F.concat(F.left(entity, F.lit(3)), F.substring(mixed, F.lit(4), F.length(entity)))  # keeps the country
     octets = F.concat_ws(".", *((_draw(seed, F.lit(i), 254) + 1).cast("string") for i in range(4)))
     ending = F.regexp_extract(entity, r"\.[^.]+$", 0)
     longer = _scramble(F.lit("x" * (attempt // 3)), F.reverse(seed))
     email = F.concat(longer, mixed)
     email = F.concat(F.left(email, F.length(email) - F.length(ending)), ending)
     return (F.when(kind == "card", F.concat(body, _check_digit(body))).when(kind == "ip", octets)
-            .when(kind == "email", email).when(kind == "name", _name(entity, seed))
+            .when(kind == "email", email).when(kind.isin("name", "given"), _name(kind, entity, seed, attempt))
+            .when((kind == "phone") & entity.startswith("+"), abroad)
             .when(kind == "secret", F.concat(mixed, longer)).otherwise(mixed))
 
 
@@ -129,7 +172,7 @@ def assign_surrogates(entities: DataFrame, key: str, attempts: int = 50) -> Data
     """``kind, entity, surrogate`` for distinct ``kind, entity``, no surrogate twice and none an entity itself."""
     entities = stored(entities.select("kind", "entity").distinct(), "entities")
     person = F.initcap(F.substring("entity", F.lit(3), F.length("entity")))
-    real = entities.select("kind", F.when(F.col("kind") == "name", person).otherwise(F.col("entity")).alias("surrogate"))
+    real = entities.select("kind", F.when(F.col("kind").isin("name", "given"), person).otherwise(F.col("entity")).alias("surrogate"))
     waiting, done = entities, None
     for attempt in range(attempts):
         tried = waiting.withColumn("surrogate", _candidate(key, attempt)).join(real, ["kind", "surrogate"], "left_anti")
@@ -143,8 +186,8 @@ def assign_surrogates(entities: DataFrame, key: str, attempts: int = 50) -> Data
     raise ValueError(f"no free surrogate after {attempts} attempts, for example for a {waiting.first().kind}")
 
 
-def _as_written(found: Column, kind: Column, surrogate: Column) -> Column:
-    """The surrogate in the form in which the entity was written."""
+def _as_written(found: Column, kind: Column, surrogate: Column, given: Column) -> Column:
+    """The surrogate in the form in which the entity was written; ``given`` is that of a given name, or null."""
 
     def digit(c: Column, i: Column) -> Column:
         left = F.length(F.regexp_replace(F.substring(found, i + 1, F.length(found)), r"\D", ""))
@@ -153,8 +196,8 @@ def _as_written(found: Column, kind: Column, surrogate: Column) -> Column:
 
     numbers = F.array_join(F.transform(F.split(found, ""), digit), "")
     upper = (F.upper(found) == found) & (F.lower(found) != found)
-    title = F.regexp_extract(found, r"^\S+ ", 0)
-    words = F.when(kind == "name", F.concat(title, surrogate)).otherwise(surrogate)
+    title = F.regexp_extract(found, rf"^{TITLE}", 0)
+    words = F.when(kind == "name", F.concat(title, F.concat_ws(" ", given, surrogate))).otherwise(surrogate)
     return (F.when(kind.isin("phone", "card"), numbers)
             .when(kind == "secret", F.concat(F.regexp_extract(found, BEFORE_SECRET, 0), surrogate))
             .otherwise(F.when(upper, F.upper(words)).otherwise(words)))
@@ -166,20 +209,35 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Only occurrences are shuffled and joined with their surrogates; a text is matched with its
     own replacements by id and hash, and put together again from the pieces between them.
     """
-    pieces_id, pieces_hash, new, n = (free_name(docs, c) for c in ("of_doc", "of_text", "replacements", "n_replaced"))
-    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                        F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("pos", "found"))
-    found = found.withColumn("kind", _kind(F.col("found"))).withColumn("entity", _entity(F.col("kind"), F.col("found")))
+    pieces_id, pieces_hash, new, n, names = (
+        free_name(docs, c) for c in ("of_doc", "of_text", "replacements", "n_replaced", "families"))
+    found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("all")).filter(F.size("all") > 0)
+    found = found.withColumn("families", _families(F.col("all")))
+    every = F.when(F.col("families").isNull(), F.col("all")).otherwise(
+        F.regexp_extract_all("text", _with_families(F.col("families")), F.lit(0)))
+    # Only texts with names hand their occurrences on, to tell who is meant.
+    others = F.when(F.col("families").isNotNull(), F.filter("all", lambda f: f.rlike(f"^{NAME}$")))
+    found = found.select("doc_id", F.xxhash64("text").alias("text_hash"), "families", others.alias("others"),
+                         F.posexplode(every).alias("pos", "found"))
+    found = found.withColumn("kind", _kind(F.col("found")))
+    gender = _gender(F.col("found"), F.col("others"))
+    given = F.when(F.col("kind") == "name", F.concat(gender, _given(F.col("found"))))
+    found = found.withColumn("entity", _entity(F.col("kind"), F.col("found"), gender)).withColumn("given", given).drop("others")
     found = stored(found, "occurrences")
-    surrogates = assign_surrogates(found, key)
-    written = found.join(surrogates, ["kind", "entity"]).select(
-        "doc_id", "text_hash", F.struct("pos", _as_written(F.col("found"), F.col("kind"), F.col("surrogate")).alias("new")).alias("new"))
-    by_text = written.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("new"))["new"].alias(new)).select(
-        F.col("doc_id").alias(pieces_id), F.col("text_hash").alias(pieces_hash), new)
+    full = found.filter(F.col("given").isNotNull())
+    surrogates = assign_surrogates(found.select("kind", "entity").union(full.select(F.lit("given"), "given")), key)
+    first_names = surrogates.filter(F.col("kind") == "given").select(F.col("entity").alias("given"), F.col("surrogate").alias("new_given"))
+    whole = full.join(first_names, "given").unionByName(
+        found.filter(F.col("given").isNull()).withColumn("new_given", F.lit(None).cast("string")))
+    written = _as_written(F.col("found"), F.col("kind"), F.col("surrogate"), F.col("new_given"))
+    written = whole.join(surrogates, ["kind", "entity"]).select("doc_id", "text_hash", "families", F.struct("pos", written.alias("new")).alias("new"))
+    by_text = written.groupBy("doc_id", "text_hash").agg(
+        F.sort_array(F.collect_set("new"))["new"].alias(new), F.max("families").alias(names)).select(
+        F.col("doc_id").alias(pieces_id), F.col("text_hash").alias(pieces_hash), new, names)
     same = F.col("doc_id").eqNullSafe(F.col(pieces_id)) & (F.xxhash64("text") == F.col(pieces_hash))
     # Texts are shuffled at every size, so that the plan that works on a sample is the one that runs.
     joined = docs.join(stored(by_text, "replacements").hint("merge"), same, "left")
-    between = F.split("text", ANY, -1)
+    between = F.when(F.col(names).isNull(), F.split("text", ANY, -1)).otherwise(F.split("text", _with_families(F.col(names)), -1))
     text = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     own = [F.when(F.col(new).isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return joined.select(*own, F.coalesce(F.size(new), F.lit(0)).alias(n))
