@@ -11,7 +11,7 @@ text (all of them, for shorter texts); the part that two lists share estimates h
 texts' passages is the same.
 
 Null counts as the empty text, whose fingerprint is empty; two empty fingerprints are alike.  A
-text shorter than one run has a single anchor, made of all its pieces.
+text without a chosen run, as very short ones may be, has a single anchor, made of all its pieces.
 """
 
 from __future__ import annotations
@@ -53,8 +53,13 @@ def anchors(text: Column | str) -> Column:
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     hashed = F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.xxhash64(p))
     none = F.array().cast("array<struct<pos:int,hash:bigint>>")
-    return let(hashed, lambda p: F.when(F.size(p) >= K, _anchors(p)).when(
-        F.size(p) > 0, F.array(F.struct(F.lit(1).alias("pos"), F.xxhash64(p).alias("hash")))).otherwise(none))
+
+    def found(p: Column) -> Column:
+        whole = F.array(F.struct(F.lit(1).alias("pos"), F.xxhash64(p).alias("hash")))
+        return let(F.when(F.size(p) >= K, _anchors(p)).otherwise(none),
+                   lambda runs: F.when((F.size(runs) > 0) | (F.size(p) == 0), runs).otherwise(whole))
+
+    return let(hashed, found)
 
 
 def fingerprint(text: Column | str) -> Column:

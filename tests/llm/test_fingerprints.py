@@ -42,3 +42,10 @@ def test_next_document(docs):
     want = [(r.doc_id, n.text) for r, n in zip(rows, rows[1:] + rows[:1])]
     got = fp.with_next(docs, {"text": "next_text"}).select("doc_id", "next_text").collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+
+
+def test_short_texts_have_an_anchor(spark):
+    texts = [(" ".join(f"{i * j % 89:02d}" for j in range(1, n + 1)),) for i in range(1, 30) for n in range(1, 8)]
+    prints = spark.createDataFrame(texts, "text string").select("text", fp.fingerprint("text").alias("print"))
+    assert prints.filter(F.size("print") == 0).count() == 0
+    assert spark.createDataFrame([("",), (None,), (" ",)], "text string").filter(F.size(fp.fingerprint("text")) > 0).count() == 0
