@@ -9,6 +9,9 @@ lie.  Pairs whose words differ too much for the edits are left out within the jo
 where many lines share a segment.  What the join finds is verified by a banded bit-parallel edit distance: one bit set for each
 number of edits holds the diagonals that can be reached with it, and every character updates them.
 
+How many edits are allowed may grow with the shorter line's length.  Lines are then compared in bands of
+length, each with segments for its own number of edits; bands overlap by that number, so no pair is missed.
+
 Near lines form classes.  Of each class the first line stays, by document id and position, and the
 others are removed.  Lines without a letter or digit always stay; lines shorter than
 ``min_chars`` are compared exactly, since a few edits make another word of them.
@@ -70,11 +73,11 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
     index, probes = [], []
     for i in range(edits + 1):
         start, size = _segment(n, i, edits)
-        index.append(F.xxhash64(n, F.lit(i), F.substring(line, start, size)))
+        index.append(F.xxhash64(n, F.lit(edits), F.lit(i), F.substring(line, start, size)))
         for shorter in range(edits + 1):
             start, size = _segment(n - shorter, i, edits)
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
-                probes.append(F.xxhash64(n - shorter, F.lit(i), F.substring(line, start + shift, size)))
+                probes.append(F.xxhash64(n - shorter, F.lit(edits), F.lit(i), F.substring(line, start + shift, size)))
     return F.array(*index), F.array(*probes)
 
 
@@ -88,28 +91,44 @@ def word_bits(line: Column | str) -> Column:
         F.call_function("shiftleft", one, F.pmod(F.xxhash64(word), F.lit(64)).cast("int"))))
 
 
-def near_lines(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """``a, b``: ids of distinct lines within ``edits`` edits; ``lines`` has ``line_id, line``, repeats allowed."""
-    long = lines.filter(F.length("line") >= min_chars)
-    marked = long.withColumn("bits", word_bits("line"))  # once for each line, before it is given its keys
-    index, probes = segment_keys(F.col("line"), edits)
-    left = marked.select(F.explode(index).alias("key"), F.col("line_id").alias("a"), F.col("bits").alias("bits_a"))
-    right = marked.select(F.explode(probes).alias("key"), F.col("line_id").alias("b"), F.col("bits").alias("bits_b"))
-    alike = (F.col("a") != F.col("b")) & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= 3 * edits)
-    both = left.distinct().withColumnRenamed("key", "key_a").join(right.distinct(), (F.col("key_a") == F.col("key")) & alike)
+def near_lines(lines: DataFrame, edits: int, min_chars: int, chars_per_edit: int = 0) -> DataFrame:
+    """``a, b``: ids of distinct lines within the allowed edits; ``lines`` has ``line_id, line``, repeats allowed.
+
+    Allowed is one edit for every ``chars_per_edit`` characters of the shorter line, at least one and at most ``edits``.
+    """
+    texts = stored(lines.filter(F.length("line") >= min_chars).select("line_id", "line").distinct(), "line-texts")
+    marked = texts.withColumn("bits", word_bits("line"))  # once for each line, before it is given its keys
+    n = F.length("line")
+    index, probes = [], []
+    for most in range(1 if chars_per_edit else edits, edits + 1):
+        in_band = (n >= (most * chars_per_edit if most > 1 else 0)) & (F.lit(most == edits) | (n < (most + 1) * chars_per_edit + most))
+        for keys, of_band in zip((index, probes), segment_keys(F.col("line"), most)):
+            keys.append(F.when(in_band, F.transform(F.array_distinct(of_band), lambda k: F.struct(k.alias("key"), F.lit(most).alias("most")))))
+    index, probes = (F.flatten(F.filter(F.array(*keys), lambda k: k.isNotNull())) for keys in (index, probes))
+    left = marked.select(F.col("line_id").alias("a"), F.col("bits").alias("bits_a"), F.inline(index)).withColumnRenamed("key", "key_a")
+    right = marked.select(F.col("line_id").alias("b"), F.col("bits").alias("bits_b"), F.inline(probes)).drop("most")
+    alike = (F.col("a") != F.col("b")) & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= 3 * F.col("most"))
+    both = left.join(right, (F.col("key_a") == F.col("key")) & alike)
     pairs = stored(both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
-    texts = stored(long.join(sized_broadcast(wanted), "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
+    texts = stored(texts.join(sized_broadcast(wanted), "line_id", "left_semi"), "paired-texts")
     both = (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("line_a")), "a")
             .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("line_b")), "b"))
-    return both.filter(edits_within(F.col("line_a"), F.col("line_b"), edits)).select("a", "b")
+    shorter = F.least(F.length("line_a"), F.length("line_b"))
+    near = edits_within(F.col("line_a"), F.col("line_b"), edits)
+    for most in reversed(range(1, edits if chars_per_edit else 1)):
+        near = F.when(shorter < (most + 1) * chars_per_edit, edits_within(F.col("line_a"), F.col("line_b"), most)).otherwise(near)
+    return both.filter(near).select("a", "b")
+
 
+def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24, chars_per_edit: int = 0) -> DataFrame:
+    """``docs`` with repeated lines taken out of ``text``, and ``n_dropped``, how many those were.
 
-def drop_repeated_lines(docs: DataFrame, edits: int = 1, min_chars: int = 24) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and ``n_dropped``, how many those were."""
+    Lines within ``edits`` edits are repeats; with ``chars_per_edit``, short lines are allowed fewer (see ``near_lines``).
+    """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
     lines = lines.filter(F.col("line").rlike(r"[\p{L}\p{N}]")).withColumn("line_id", F.xxhash64("line"))
-    roots = component_roots(near_lines(lines.select("line_id", "line"), edits, min_chars))
+    roots = component_roots(near_lines(lines.select("line_id", "line"), edits, min_chars, chars_per_edit))
 
     places = stored(lines.select("doc_id", "text_hash", "pos", "line_id"), "line-places")
     first = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "pos")).alias("first"))

@@ -109,5 +109,6 @@ def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier document or line already has."""
-    return lines.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    """Every document without the lines that an earlier document or line already has, but for a word or a few characters."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs, edits=5, chars_per_edit=24)

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from revline.llm import lines
+from revline.llm import lines, queries
 
 
 def distance(a, b):
@@ -71,3 +71,22 @@ def test_odd_documents(made):
     twice = [r for r in rows if r.doc_id == 15]
     assert len(twice) == 2 and twice[0] == twice[1] and twice[0].n_dropped == 0  # repeated rows are one document
     assert lines.drop_repeated_lines(made.limit(0)).count() == 0
+
+
+def test_longer_lines_may_differ_in_more_characters(spark):
+    rng = random.Random(7)
+    base = ["".join(rng.choice("abcdé ") for _ in range(n)) for n in (9, 15, 16, 17, 23, 24, 25, 31, 33, 40, 48, 60) for _ in range(3)]
+    every = {line: rng.getrandbits(60) for line in base + [edited(rng, rng.choice(base), rng.randrange(1, 7)) for _ in range(250)]}
+    df = spark.createDataFrame([(i, line) for line, i in every.items()], "line_id long, line string")
+    got = {(r.a, r.b) for r in lines.near_lines(df, 5, 8, chars_per_edit=8).collect()}
+    want = {tuple(sorted((every[a], every[b]))) for a, b in itertools.combinations(every, 2) if min(len(a), len(b)) >= 8
+            and abs(len(a) - len(b)) <= 5 and distance(a, b) <= min(5, min(len(a), len(b)) // 8)}
+    assert got == want and len(want) > 50
+
+
+def test_a_line_with_another_word_is_a_repeat(spark, tmp_path):
+    line = "The harbour office opens at nine and closes at {} on every working day of the year, except in the weeks of the summer fair."
+    spark.createDataFrame([(1, line.format("seven")), (2, line.format("eight"))], "doc_id long, text string").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    rows = queries.documents_without_repeated_lines(spark, str(tmp_path)).collect()
+    assert {r.doc_id: r.n_dropped for r in rows} == {1: 0, 2: 1}
