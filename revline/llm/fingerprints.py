@@ -6,9 +6,9 @@ first or the last one.  The choice depends on the run alone, so the same passage
 anchors wherever it stands, whatever comes before or after it, and their positions line two
 texts up.
 
-The fingerprint is the sorted list of the ``SKETCH`` smallest distinct anchor hashes of the whole
-text (all of them, for shorter texts); the part that two lists share estimates how much of the
-texts' passages is the same.
+The fingerprint holds all distinct anchors of the text, each with its first position, so it grows with
+the text and a small change in a long one still shows.  Two texts share an anchor if both have it and
+it lies as far from the shared anchor before or after it in one text as in the other.
 
 Null counts as the empty text, whose fingerprint is empty; two empty fingerprints are alike.  A
 text without a chosen run, as very short ones may be, has a single anchor, made of all its pieces.
@@ -23,7 +23,7 @@ from revline.llm.common import free_name, let
 
 PIECE = r"[^\x20\x09-\x0D]{1,3}"
 K = 5
-SKETCH = 128
+LOW = 0xFFFFFFFF
 
 
 def _pairs(values: Column, gap: int, combine) -> Column:
@@ -62,22 +62,57 @@ def anchors(text: Column | str) -> Column:
     return let(hashed, found)
 
 
+def _high(value: Column) -> Column:
+    return F.shiftright(value, 32)
+
+
 def fingerprint(text: Column | str) -> Column:
-    """The text's smallest distinct anchor hashes, 32 bits each, in order."""
-    short = F.transform(anchors(text), lambda a: F.shiftrightunsigned(a["hash"], 32))
-    return F.slice(F.sort_array(F.array_distinct(short)), 1, SKETCH)
+    """The text's distinct anchors in order of their hashes: 32 bits of hash, then 32 of the first position."""
+    packed = F.transform(anchors(text), lambda a: a["hash"].bitwiseAND(F.lit(~LOW)).bitwiseOR(a["pos"].cast("long")))
+    return let(F.sort_array(packed), lambda s: F.filter(s, lambda v, i: (i == 0) | (_high(v) != _high(F.get(s, i - 1)))))
+
+
+def _shared(a: Column, b: Column) -> Column:
+    """How many anchors two fingerprints share in line with another one, or a single one that they share."""
+    # The last bit tells the texts apart, so equal hashes stand side by side.
+    sides = F.concat(*(F.transform(p, lambda v: v + v.bitwiseAND(F.lit(LOW)) + n) for n, p in enumerate((a, b))))
+
+    def place(v: Column) -> Column:
+        return F.shiftright(v.bitwiseAND(F.lit(LOW)), 1)
+
+    def met(s: Column) -> Column:
+        def pair(v: Column, i: Column) -> Column:
+            before = F.get(s, i - 1)
+            in_a, in_b = (F.when(v.bitwiseAND(F.lit(1)) == n, place(v)).otherwise(place(before)) for n in (0, 1))
+            return F.when((i > 0) & (_high(v) == _high(before)), F.shiftleft(in_a, 32) + in_b - in_a + 2**31)
+
+        return F.filter(F.transform(s, pair), lambda v: v.isNotNull())
+
+    def in_line(s: Column) -> Column:
+        def offset(i: Column) -> Column:
+            return F.get(s, i).bitwiseAND(F.lit(LOW))
+
+        lined = F.filter(s, lambda v, i: F.coalesce(offset(i) == offset(i - 1), F.lit(False)) | F.coalesce(offset(i) == offset(i + 1), F.lit(False)))
+        return F.when(F.size(s) == 1, 1).otherwise(F.size(lined))
+
+    return let(F.sort_array(let(F.sort_array(sides), met)), in_line)
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
     """The share of anchors that two fingerprinted texts have in common, from 0 to 1."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH)
-    return let(both, lambda u: F.when(F.size(u) == 0, 1.0).otherwise(
-        F.size(F.array_intersect(F.array_intersect(u, a), b)) / F.size(u)))
+    a, b = (F.col(c) if isinstance(c, str) else c for c in (a, b))
+
+    def share(both: Column) -> Column:
+        total = F.size(both["a"]) + F.size(both["b"])
+        counts = F.struct(_shared(both["a"], both["b"]).alias("shared"), total.alias("total"))
+        return F.when(total == 0, 1.0).otherwise(let(counts, lambda n: n["shared"] / (n["total"] - n["shared"])))
+
+    return let(F.struct(a.alias("a"), b.alias("b")), share)
 
 
 def as_text(fingerprint: Column | str) -> Column:
-    """A fingerprint as lower-case hexadecimal digits, eight for each anchor."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 8, "0")), ""))
+    """A fingerprint as lower-case hexadecimal digits, sixteen for each anchor."""
+    return F.lower(F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
 
 
 def with_next(docs: DataFrame, columns: dict[str, str]) -> DataFrame:

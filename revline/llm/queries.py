@@ -23,12 +23,13 @@ def syncmer_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     The edited copy has its second half replaced by the beginning of the next document.
     """
     docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = fingerprints.with_next(docs.withColumn("print", fingerprints.fingerprint("text")),
-                                  {"text": "next_text", "print": "next_print"})
+    docs = fingerprints.with_next(docs, {"text": "next_text"})
     docs = docs.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("half", F.floor(F.col("n_chars") / 2))
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - F.col("half")),
                       F.substring("next_text", F.lit(1), F.col("half")))
-    docs = docs.select("doc_id", "n_chars", "print", "next_print", edited.alias("edited"))
+    # A fingerprint is about as long as its text, so it is taken again rather than moved along.
+    docs = docs.select("doc_id", "n_chars", fingerprints.fingerprint("text").alias("print"),
+                       fingerprints.fingerprint("next_text").alias("next_print"), edited.alias("edited"))
     docs = docs.withColumn("edited_print", fingerprints.fingerprint("edited"))
     return docs.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),

@@ -49,3 +49,20 @@ def test_short_texts_have_an_anchor(spark):
     prints = spark.createDataFrame(texts, "text string").select("text", fp.fingerprint("text").alias("print"))
     assert prints.filter(F.size("print") == 0).count() == 0
     assert spark.createDataFrame([("",), (None,), (" ",)], "text string").filter(F.size(fp.fingerprint("text")) > 0).count() == 0
+
+
+def test_small_changes_and_moves_in_a_long_text_show(spark):
+    words = [f"{i * i % 9973:04d}" for i in range(4000)]
+    changed = words[:2000] + ["other"] + words[2001:]
+    shuffled = [w for i in range(0, 4000, 4) for w in words[(i * 7) % 4000:(i * 7) % 4000 + 4]]
+    rows = [(" ".join(words), " ".join(changed), " ".join(words[2000:] + words[:2000]), " ".join(shuffled))]
+    df = spark.createDataFrame(rows, "a string, changed string, turned string, shuffled string")
+    own = fp.fingerprint("a")
+    r = df.select(*(fp.likeness(own, fp.fingerprint(c)).alias(c) for c in df.columns)).first()
+    assert r.a == 1.0 and 0.99 < r.changed < 1.0 and r.turned > 0.9 and r.shuffled < 0.5
+
+
+def test_shared_anchors_out_of_line_do_not_count(spark):
+    a, moved = ([(h << 32) + p for h, p in enumerate(places, 1)] for places in ([1, 5, 9, 14], [1, 5, 30, 20]))
+    r = spark.createDataFrame([(a, moved)], "a array<long>, b array<long>").select(fp.likeness("a", "b"), fp.likeness("b", "a")).first()
+    assert tuple(r) == (2 / 6, 2 / 6)
