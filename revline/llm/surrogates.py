@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revline.llm.common import free_name, stored
+from revline.llm.common import free_name, let, stored
 
 MALE = "Mr|Herr|Señor|Monsieur|господин"
 FEMALE = "Mrs|Ms|Frau|Señora|Madame|госпожа"
@@ -211,14 +211,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     pieces_id, pieces_hash, new, n, names = (
         free_name(docs, c) for c in ("of_doc", "of_text", "replacements", "n_replaced", "families"))
-    found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("all")).filter(F.size("all") > 0)
-    found = found.withColumn("families", _families(F.col("all")))
-    every = F.when(F.col("families").isNull(), F.col("all")).otherwise(
-        F.regexp_extract_all("text", _with_families(F.col("families")), F.lit(0)))
-    # Only texts with names hand their occurrences on, to tell who is meant.
-    others = F.when(F.col("families").isNotNull(), F.filter("all", lambda f: f.rlike(f"^{NAME}$")))
-    found = found.select("doc_id", F.xxhash64("text").alias("text_hash"), "families", others.alias("others"),
-                         F.posexplode(every).alias("pos", "found"))
+
+    def occurrences(every: Column) -> Column:
+        def with_names(families: Column) -> Column:
+            # Only texts with names hand their occurrences on, to tell who is meant.
+            others = F.when(families.isNotNull(), F.filter(every, lambda f: f.rlike(f"^{NAME}$")))
+            found = F.when(families.isNull(), every).otherwise(F.regexp_extract_all("text", _with_families(families), F.lit(0)))
+            return F.struct(families.alias("families"), others.alias("others"), found.alias("found"))
+
+        return let(_families(every), with_names)
+
+    # An outer explode, as the optimizer would search every text again to leave out the empty arrays of a plain one.
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                        let(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)), occurrences).alias("in_text"))
+    found = found.select("doc_id", "text_hash", "in_text.families", "in_text.others",
+                         F.posexplode_outer("in_text.found").alias("pos", "found")).filter(F.col("found").isNotNull())
     found = found.withColumn("kind", _kind(F.col("found")))
     gender = _gender(F.col("found"), F.col("others"))
     given = F.when(F.col("kind") == "name", F.concat(gender, _given(F.col("found"))))
