@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.llm import bpe, exact, fingerprints, language, lines, mixing, simhash, surrogates, toxicity, url_rules
+from revline.llm import bpe, contamination, exact, fingerprints, language, lines, mixing, simhash, surrogates, toxicity, url_rules
 from revline.llm.common import id_remainder
 
 
@@ -113,3 +113,14 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Every document without the lines that an earlier document or line already has, but for a word or a few characters."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs, edits=5, chars_per_edit=24)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark as well, and in which items."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = contamination.find_passages(docs, table(spark, tables_dir, "benchmark"), "found")
+    n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s["n"])
+    return found.select(
+        "doc_id", "found.n_words", n_hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
+        "found.spans", "found.longest")
