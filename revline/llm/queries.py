@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revline.llm import bpe, contamination, exact, fingerprints, language, lines, mixing, simhash, surrogates, toxicity, url_rules
-from revline.llm.common import id_remainder
+from revline.llm import vector_codes as codes
+from revline.llm.common import id_remainder, stored
+from revline.operators.base import sized_broadcast
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -124,3 +126,12 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "found.n_words", n_hit.alias("n_hit"), F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
         "found.spans", "found.longest")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's code and its error, beside the error of all embeddings with the same label."""
+    coded, books = codes.compress(table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label"))
+    coded = stored(coded.select("vec_id", "label", "coded.code", "coded.error"), "vector-codes")
+    labels = stored(coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), "label-errors")
+    return coded.join(sized_broadcast(labels), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(codes.digest(books)).alias("codebooks_sha256"))
