@@ -22,6 +22,7 @@ from revline.functions.labels import canonical_region
 from revline.functions.money import fraction, round_ratio, sum_or_zero, total, zero_if_null
 from revline.operators.base import people, sales_with_revenue, sized_broadcast, with_people, with_products
 from revline.schemas import TOTAL
+from revline.session import checkpoint_root
 from revline.sources.tables import Model
 
 
@@ -65,7 +66,9 @@ def totals(m: Model, by=(), grain: str = "month", where: dict | None = None, lo:
 
 
 def _category_months(m: Model) -> DataFrame:
-    return totals(m, ["category"])
+    """Totals of each category and month, stored, as several parts of a measure read them: the fact is read once."""
+    checkpoint_root(m.spark)
+    return totals(m, ["category"]).checkpoint(eager=True)
 
 
 def _region_months(m: Model) -> DataFrame:

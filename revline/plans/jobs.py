@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revline.operators import detail, ledger, measures, monthly, quality, rankings, repair, reports
+from revline.operators import detail, ledger, measures, monthly, outlook, quality, rankings, reconcile, repair, reports
 from revline.plans import export, views
 from revline.session import work_dir
 from revline.sources.tables import load_model, table_path, table_scan
@@ -248,6 +248,30 @@ def regional_breakdown_job(spark, tables_dir):
     return reports.regional_breakdown(load_model(spark, tables_dir), YEAR)
 
 
+def revenue_forecast_job(spark, tables_dir):
+    return outlook.revenue_forecast(load_model(spark, tables_dir), "2024-07", ahead=6)
+
+
+def growth_drivers_job(spark, tables_dir):
+    return outlook.growth_drivers(load_model(spark, tables_dir), "2023-02", LAST)
+
+
+def last_price_charged_job(spark, tables_dir):
+    return outlook.last_price_charged(load_model(spark, tables_dir))
+
+
+def late_revenue_estimate_job(spark, tables_dir):
+    return outlook.late_revenue_estimate(load_model(spark, tables_dir), dt.datetime(2025, 1, 1), FIRST, LAST)
+
+
+def seller_ramp_up_job(spark, tables_dir):
+    return outlook.seller_ramp_up(load_model(spark, tables_dir), FIRST, LAST)
+
+
+def order_corrections_job(spark, tables_dir):
+    return reconcile.order_corrections(load_model(spark, tables_dir))
+
+
 def data_quality_audit_job(spark, tables_dir):
     return quality.data_quality_audit(load_model(spark, tables_dir))
 

@@ -8,15 +8,17 @@ the writer changed, and reports would otherwise drift without notice.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from revline.schemas import TABLES
 
 
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """A stored table's schema differs from the declared one."""
 
@@ -41,19 +43,39 @@ def table_path(tables_dir: str, table: str) -> str:
     return os.path.join(tables_dir, f"{table}.parquet")
 
 
+def _layouts(spark: SparkSession, files: list[str]) -> list[str]:
+    """One file for each different layout of columns that the footers of ``files`` state.
+
+    Only footers are read, many at a time.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+
+    def layout(file: str) -> str:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+            jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, conf))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        return list(dict(zip(pool.map(layout, files), files)).values())
+
+
 def table_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Reads one stored table as it is, all rows and statuses, refusing a differing schema in any file.
 
-    ``path`` is the table's Parquet file or folder.  The read is lazy: filters and
-    projections applied later reach the Parquet scan.
+    ``path`` is the table's Parquet file or folder.  Every file is held against the declared schema on its
+    own: merged schemas would widen a narrower decimal and fill a missing column.  The read is
+    lazy: filters and projections applied later reach the Parquet scan.
     """
-    try:
-        df = spark.read.option("mergeSchema", True).parquet(path)
-    except (PySparkException, Py4JJavaError) as e:
-        if "CANNOT_MERGE_SCHEMAS" not in str(e):
-            raise
-        raise SchemaMismatch(f"{table}: its files differ in their columns' types") from e
-    return check_schema(df, table)
+    df = check_schema(spark.read.parquet(path), table)
+    files = df.inputFiles()
+    if len(files) > 1:
+        for file in _layouts(spark, files):
+            check_schema(spark.read.parquet(file), table)
+    return df
 
 
 @dataclass

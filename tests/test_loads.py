@@ -9,7 +9,7 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
-from builders import model, people_rows
+from builders import model, people_rows, sales_rows
 from revline.operators import ingest, month_end
 from revline.plans import export
 from revline.schemas import ORDER_INTAKE
@@ -85,6 +85,19 @@ def test_table_scan_refuses_one_differing_file(spark):
         table_scan(spark, path, "salespersons")
 
 
+@pytest.mark.parametrize("change", [
+    lambda rows: rows.withColumn("unit_price", F.col("unit_price").cast("decimal(8,2)")), lambda rows: rows.drop("status"),
+    lambda rows: rows.drop("created_at"), lambda rows: rows.withColumn("extra", F.lit(1))])
+@pytest.mark.parametrize("first", [True, False])
+def test_table_scan_refuses_what_merging_would_hide(spark, change, first):
+    path = fresh("scan-merged")
+    rows = sales_rows(spark, [(1, 1, 1, 1, "10.00", "0", dt.date(2024, 1, 5), "North", "Completed")])
+    for df in (change(rows), rows) if first else (rows, change(rows)):
+        df.write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        table_scan(spark, path, "sales_orders")
+
+
 @pytest.mark.parametrize("table, header, rows", [
     # Made-up people and products for the test, with spaces, commas, quotes and accents.
     ("salespersons", "id,name,email,region,hire_date,is_active", [
