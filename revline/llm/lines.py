@@ -21,6 +21,8 @@ Null texts stay null.  Repeated rows keep the same lines.  An empty table gives
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,8 @@ def edits_within(a: Column, b: Column, most: int) -> Column:
 
             # The first element carries the matches along; the rest are the new bit sets.
             grown = F.aggregate(F.lit(list(range(most + 1))), F.array(same), grow)
-            return F.slice(grown, 2, most + 1)
+            # Most lines that share a segment part soon; from there on nothing is left to update.
+            return F.when(F.array_max(reached) == 0, reached).otherwise(F.slice(grown, 2, most + 1))
 
         last = F.aggregate(F.sequence(F.lit(0), F.size(letters) - 1), start, step)
         end = F.size(other) - F.size(letters) + most
@@ -67,9 +70,15 @@ def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return start + 1, F.floor(length * (number + 1) / (edits + 1)).cast("int") - start
 
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """The index keys of a line, and the keys with which it probes for lines of its length or shorter."""
-    n = F.length(line)
+def in_band(length: Column, most: int, edits: int, chars_per_edit: int) -> Column:
+    """Whether a line may be compared under ``most`` edits, given its length; see ``near_lines``."""
+    from_here = length >= (most * chars_per_edit if most > 1 else 0)
+    return from_here & (F.lit(most == edits) | (length < (most + 1) * chars_per_edit + most))
+
+
+def segment_keys(line: Column | str, length: Column | str, edits: int) -> tuple[Column, Column]:
+    """The index keys of a line of ``length`` characters, and the keys with which it probes for lines as long or shorter."""
+    line, n = (F.col(c) if isinstance(c, str) else c for c in (line, length))
     index, probes = [], []
     for i in range(edits + 1):
         start, size = _segment(n, i, edits)
@@ -96,19 +105,19 @@ def near_lines(lines: DataFrame, edits: int, min_chars: int, chars_per_edit: int
 
     Allowed is one edit for every ``chars_per_edit`` characters of the shorter line, at least one and at most ``edits``.
     """
-    texts = stored(lines.filter(F.length("line") >= min_chars).select("line_id", "line").distinct(), "line-texts")
-    marked = texts.withColumn("bits", word_bits("line"))  # once for each line, before it is given its keys
-    n = F.length("line")
-    index, probes = [], []
-    for most in range(1 if chars_per_edit else edits, edits + 1):
-        in_band = (n >= (most * chars_per_edit if most > 1 else 0)) & (F.lit(most == edits) | (n < (most + 1) * chars_per_edit + most))
-        for keys, of_band in zip((index, probes), segment_keys(F.col("line"), most)):
-            keys.append(F.when(in_band, F.transform(F.array_distinct(of_band), lambda k: F.struct(k.alias("key"), F.lit(most).alias("most")))))
-    index, probes = (F.flatten(F.filter(F.array(*keys), lambda k: k.isNotNull())) for keys in (index, probes))
-    left = marked.select(F.col("line_id").alias("a"), F.col("bits").alias("bits_a"), F.inline(index)).withColumnRenamed("key", "key_a")
-    right = marked.select(F.col("line_id").alias("b"), F.col("bits").alias("bits_b"), F.inline(probes)).drop("most")
+    texts = lines.filter(F.length("line") >= min_chars).select("line_id", "line").distinct()
+    texts = stored(texts.withColumns({"n": F.length("line"), "bits": word_bits("line")}), "line-texts")
+    bands = [(most, in_band(F.col("n"), most, edits, chars_per_edit)) for most in range(1 if chars_per_edit else edits, edits + 1)]
+
+    def keyed(side: str, which: int) -> DataFrame:
+        # Each band has a plan of its own: all their keys together are too much code to be compiled.
+        parts = [texts.filter(band).select(F.col("line_id").alias(side), F.col("bits").alias(f"bits_{side}"), F.lit(most).alias("most"),
+                                           F.explode(F.array_distinct(segment_keys("line", "n", most)[which])).alias("key"))
+                 for most, band in bands]
+        return reduce(DataFrame.union, parts)
+
     alike = (F.col("a") != F.col("b")) & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= 3 * F.col("most"))
-    both = left.join(right, (F.col("key_a") == F.col("key")) & alike)
+    both = keyed("a", 0).join(keyed("b", 1).drop("most"), "key").filter(alike)
     pairs = stored(both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
     texts = stored(texts.join(sized_broadcast(wanted), "line_id", "left_semi"), "paired-texts")
