@@ -112,9 +112,9 @@ def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier document or line already has, but for a word or a few characters."""
+    """Every document without the lines that an earlier document or line already has, but for one character."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return lines.drop_repeated_lines(docs, edits=2, chars_per_edit=24)
+    return lines.drop_repeated_lines(docs, edits=1)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
