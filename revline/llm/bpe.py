@@ -9,7 +9,7 @@ A cut is made only before a single space between two other characters, where byt
 never merges, so the ids are exactly those of encoding the text in one piece.  Ids are packed
 as little-endian unsigned 32-bit integers.  Decoding joins ids to their byte pieces.
 
-Null and empty texts have no tokens and decode to the empty text.  A special token's string in
+Equal texts have equal ids, and an empty table gives an empty result.  Null and empty texts have no tokens and decode to the empty text.  A special token's string in
 a text becomes that token's id, as the tokenizer itself does it.
 """
 

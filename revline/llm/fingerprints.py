@@ -10,7 +10,7 @@ The fingerprint holds all distinct anchors of the text, each with its first posi
 the text and a small change in a long one still shows.  Two texts share an anchor if both have it and
 it lies as far from the shared anchor before or after it in one text as in the other.
 
-Null counts as the empty text, whose fingerprint is empty; two empty fingerprints are alike.  A
+Equal texts have equal fingerprints, and an empty table gives an empty result.  Null counts as the empty text, whose fingerprint is empty; two empty fingerprints are alike.  A
 text without a chosen run, as very short ones may be, has a single anchor, made of all its pieces.
 """
 
@@ -115,10 +115,11 @@ def as_text(fingerprint: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
 
 
-def with_next(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+def with_next(docs: DataFrame, columns: dict[str, str], made: dict[str, Column] | None = None) -> DataFrame:
     """Adds columns of the document that follows by descending ``doc_id``; the first follows the last.
 
-    ``columns`` maps existing names to new ones.  Rows with the same id follow each other by text.
+    ``columns`` maps existing names to new ones.  ``made`` adds columns that are computed once for each document, when it
+    lies beside the one that follows, and that one's as ``next_`` and the name.  Rows with the same id follow each other by text.
     The ids are cut into ranges of about equal size, one for each shuffle partition, and each
     range also receives the document that follows its last one, so no task sees more than a range.
     """
@@ -136,5 +137,8 @@ def with_next(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     homes = F.when(last, F.array(at, after)).otherwise(F.array(at))
     spread = spread.select(*docs.columns, key, F.inline(homes))
     order = Window.partitionBy(home).orderBy(guest, F.col(key).desc(), "text")
-    return (spread.withColumns({new: F.lead(old).over(order) for old, new in columns.items()})
-            .filter(~F.col(guest)).drop(key, home, guest))
+    beside = spread.withColumns({new: F.lead(old).over(order) for old, new in columns.items()})
+    if made:
+        # After the first window, so that what is made isn't shuffled.
+        beside = beside.withColumns(made).withColumns({f"next_{name}": F.lead(name).over(order) for name in made})
+    return beside.filter(~F.col(guest)).drop(key, home, guest)

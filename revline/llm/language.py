@@ -7,7 +7,8 @@ A text is rejected when the runner-up needs hardly more bytes.
 
 Null texts and texts without a letter are ``und`` with score 0 and are rejected.  Equal sizes
 go to the first language in code-point order.  With no labelled text at all every text is
-``und``; with one language learned, every text with a letter is in it.
+``und``; with one language learned, every text with a letter is in it.  Repeated rows are judged alike, and
+an empty table gives an empty result.
 """
 
 import math
@@ -29,17 +30,16 @@ def letters(text: str | None) -> str:
     return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
 
 
-def learn_dictionaries(labelled: DataFrame, texts: int = 48, chars: int = 1200) -> dict[str, bytes]:
+def learn_dictionaries(labelled: DataFrame, texts: int = 24) -> dict[str, bytes]:
     """A dictionary for each value of ``lang``, from rows of ``doc_id, text, lang`` whose lang is known.
 
-    A bounded sample is enough: ``texts`` texts per language, chosen by a hash of the id, give up
-    to ``chars`` characters each.
+    A bounded sample is enough: ``texts`` whole texts per language, chosen by a hash of the id.
     """
     known = labelled.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = known.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).filter(
         F.col("turn") <= texts).select("doc_id").distinct()
-    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", F.substring("text", 1, chars))
+    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
     found: dict[str, set[str]] = {}
     for lang, text in sample.collect():
         found.setdefault(lang, set()).add(letters(text))
@@ -59,8 +59,9 @@ def identify(text: Column | str, dictionaries: dict[str, bytes], min_margin: flo
                 level=LEVEL, dict_data=words, write_checksum=False, write_content_size=False, write_dict_id=False)))
 
         def judge(text: str | None) -> tuple[str, float, bool]:
-            data = letters(text).encode()
-            if not encoders or not data:
+            words = letters(text)
+            data = words.encode()
+            if not encoders or not any(map(str.isalpha, words)):
                 return "und", 0.0, False
             blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
             sizes = [sum(len(encoder.compress(b)) for b in blocks) for _, encoder in encoders]

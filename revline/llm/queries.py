@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revline.llm import bpe, contamination, exact, fingerprints, language, lines, mixing, simhash, surrogates, toxicity, url_rules
+from revline.llm import bpe, contamination, exact, language, lines, mixing, simhash, surrogates, toxicity, url_rules
 from revline.llm import vector_codes as codes
 from revline.llm.common import id_remainder, stored
 from revline.operators.base import sized_broadcast
@@ -19,27 +19,6 @@ def _hex16(fingerprint: Column) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
-def syncmer_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's fingerprint, compared with that of an edited copy and of the next document.
-
-    The edited copy has its second half replaced by the beginning of the next document.
-    """
-    docs = table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = fingerprints.with_next(docs, {"text": "next_text"})
-    docs = docs.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("half", F.floor(F.col("n_chars") / 2))
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - F.col("half")),
-                      F.substring("next_text", F.lit(1), F.col("half")))
-    # A fingerprint is about as long as its text, so it is taken again rather than moved along.
-    docs = docs.select("doc_id", "n_chars", fingerprints.fingerprint("text").alias("print"),
-                       fingerprints.fingerprint("next_text").alias("next_print"), edited.alias("edited"))
-    docs = docs.withColumn("edited_print", fingerprints.fingerprint("edited"))
-    return docs.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprints.as_text("print").alias("fingerprint"), fingerprints.as_text("edited_print").alias("edited_fingerprint"),
-        fingerprints.likeness("print", "edited_print").alias("near_edited"),
-        fingerprints.likeness("print", "next_print").alias("near_next"))
-
-
 # host, path, verdict
 URL_RULES = [
     ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),

@@ -84,7 +84,9 @@ def near_pairs(prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]
     for start in range(0, n, 256):
         own = bits[:, start:start + 256] * ALL
         counters = [np.zeros((own.shape[1], lanes), np.uint64) for _ in range(radius.bit_length())]
-        over = np.zeros_like(counters[0]) if counters else np.zeros((own.shape[1], lanes), np.uint64)
+        # Each fingerprint is compared with those before it only; the others count as too far from the start.
+        rest = np.arange(lanes * 64) >= np.arange(start, start + own.shape[1])[:, None]
+        over = np.packbits(rest, axis=1, bitorder="little").view(np.uint64)
         for b in range(BITS):
             carry = planes[b][None, :] ^ own[b][:, None]
             for i, c in enumerate(counters):

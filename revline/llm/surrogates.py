@@ -32,15 +32,16 @@ from revline.llm.common import free_name, let, stored
 MALE = "Mr|Herr|Señor|Monsieur|господин"
 FEMALE = "Mrs|Ms|Frau|Señora|Madame|госпожа"
 RANK = "Dr|Prof|Professor|Doctor|доктор|профессор"
-TITLE = rf"(?:(?:{MALE}|{FEMALE}|{RANK})\b\.? )(?:(?:{RANK})\b\.? )*"
+TITLE = rf"(?:(?:{MALE}|{FEMALE}|{RANK})\b\.? )(?:(?:{RANK})\b\.? ){{0,5}}+"
 WORD = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]++)*+"
 PARTICLE = "von|van|der|den|de|del|della|di|da|dos|la|le|du|zu|ten|ter|bin|al"
-NAME = rf"\b{TITLE}(?:(?:(?:\p{{Lu}}\.)+|(?:{PARTICLE})\b|{WORD}) ){{0,8}}{WORD}"
+NAME = rf"\b{TITLE}(?:(?:(?:\p{{Lu}}\.)++|(?:{PARTICLE})\b|{WORD}) ){{0,8}}{WORD}"
 # Ten digits in threes and fours, perhaps after a country code.
 SHORT_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?:\+?1)?[2-9]\d{2}[2-9]\d{6}(?!\d)"
-# Every pattern begins where no earlier character could belong to it, so a long word is read once.
+# Every pattern begins where no earlier character could belong to it, so a long word is read once.  Groups that repeat
+# without a bound never give back what they matched: a long text would need a call for each repetition.
 PATTERNS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
     "card": r"(?<![\p{N}.-])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"
             r"|3[0689]\d{2}[ -]?\d{6}[ -]?\d{4}|4\d{12})(?!\d)",
     "phone": rf"(?<![\p{{N}}.+(-])(?:{SHORT_PHONE}|\+\d(?:[ ./-]?\(?\d\)?){{7,14}}(?!\d))",

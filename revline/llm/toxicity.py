@@ -8,7 +8,8 @@ short list of slots that every task can hold.
 
 The model is fitted on a bounded sample of labelled texts (``max_rows``), divided among
 ``SHARDS`` tasks whose weights are averaged.  Null and wordless texts get the score of the
-bias alone.  With no labelled text every score is 0.5.
+bias alone.  With no labelled text every score is 0.5.  Repeated rows get the same score and an empty table an
+empty result; a document labelled more than once is learned from as often.
 """
 
 import re
@@ -87,7 +88,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, epochs: int
     """
     order = F.xxhash64("doc_id", F.lit(5))
     chosen = labels.filter(F.col("label").isNotNull()).orderBy(order, "doc_id").limit(max_rows)
-    sample = docs.join(F.broadcast(chosen), "doc_id")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "label")), "doc_id")
 
     def shard(rows: pd.DataFrame) -> pd.DataFrame:
         features = Features()

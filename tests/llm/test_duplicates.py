@@ -93,3 +93,15 @@ def test_many_fingerprints_that_share_their_parts(spark, monkeypatch):
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 500).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     assert {(r.node, r.root) for r in component_roots(links).collect()} == {(i, 0) for i in range(1, 500)}
+
+
+def test_blocks_without_near_pairs_are_abandoned(monkeypatch):
+    looks = []
+    beyond = simhash._beyond
+    monkeypatch.setattr(simhash, "_beyond", lambda *a: looks.append(1) or beyond(*a))
+    prints = np.random.default_rng(3).integers(0, 2**63, 1000, np.uint64)
+    assert len(simhash.near_pairs(prints, 2)[0]) == 0
+    early = len(looks)
+    prints[999] = prints[5] ^ np.uint64(6)
+    assert [a.tolist() for a in simhash.near_pairs(prints, 2)] == [[999], [5]]
+    assert early <= 4 * 4 < len(looks) - early  # four slices, each left within half of the planes; then one is read in full

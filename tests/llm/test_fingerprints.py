@@ -66,3 +66,27 @@ def test_shared_anchors_out_of_line_do_not_count(spark):
     a, moved = ([(h << 32) + p for h, p in enumerate(places, 1)] for places in ([1, 5, 9, 14], [1, 5, 30, 20]))
     r = spark.createDataFrame([(a, moved)], "a array<long>, b array<long>").select(fp.likeness("a", "b"), fp.likeness("b", "a")).first()
     assert tuple(r) == (2 / 6, 2 / 6)
+
+
+def plain_likeness(a, b):
+    """The same from two dicts of hash to position: anchors in line with a shared neighbour, over all of them."""
+    if not a and not b:
+        return 1.0
+    both = sorted((a[h], b[h]) for h in a.keys() & b.keys())
+    shift = [q - p for p, q in both]
+    lined = sum(1 for i in range(len(shift)) if shift[i] in (shift[i - 1] if i else None, shift[i + 1] if i + 1 < len(shift) else None))
+    shared = 1 if len(both) == 1 else lined
+    return shared / (len(a) + len(b) - shared)
+
+
+def test_likeness_equals_a_plain_version(stored_docs):
+    near = fp.with_next(stored_docs.select("doc_id", "text"), {"text": "next_text"}, {"print": fp.fingerprint("text")})
+    mixed = F.concat(F.substring("text", 1, 400), F.col("next_text"))
+    rows = near.withColumn("mixed", fp.fingerprint(mixed)).select(
+        "print", "next_print", "mixed", fp.likeness("print", "next_print").alias("to_next"), fp.likeness("print", "mixed").alias("to_mixed"),
+        (F.col("next_print") == fp.fingerprint("next_text")).alias("same")).collect()
+    high, low = (lambda v: v >> 32), (lambda v: v & 0xFFFFFFFF)
+    for r in rows:
+        own, after, mix = ({high(v): low(v) for v in p} for p in (r.print, r.next_print, r.mixed))
+        assert r.same and abs(r.to_next - plain_likeness(own, after)) < 1e-12 and abs(r.to_mixed - plain_likeness(own, mix)) < 1e-12
+    assert len(rows) == 200 and any(0 < r.to_mixed < 1 for r in rows)

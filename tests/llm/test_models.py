@@ -46,5 +46,19 @@ def test_toxicity_of_odd_texts(made):
     labels = made.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
     rows = made.select("doc_id", toxicity.score("text", toxicity.fit(made, labels)).alias("p")).collect()
     assert len(rows) == made.count() and all(0 <= r.p <= 1 for r in rows)
+    named_alike = toxicity.fit(made.withColumns({"label": F.lit("x"), "turn": F.lit(1), "shard": F.lit(1)}), labels)
+    assert named_alike[2] == toxicity.fit(made, labels)[2]
     unlearned = toxicity.fit(made, labels.limit(0))
     assert {r.p for r in made.select(toxicity.score("text", unlearned).alias("p")).collect()} == {0.5}
+
+
+def test_number_signs_are_no_letters(made, spark):
+    df = spark.createDataFrame([("½ ²",), ("Ⅷ",), ("①½ 12",), ("½ liter",)], "text string")
+    got = [r[0] for r in df.select(language.identify("text", language.learn_dictionaries(made))["lang"]).collect()]
+    assert got[:3] == ["und"] * 3 and got[3] != "und"
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    long_text = "amber " * 3000 + "zwölf"
+    df = spark.createDataFrame([(1, long_text, "de")], "doc_id long, text string, lang string")
+    assert language.learn_dictionaries(df)["de"].decode().endswith("zwölf")
