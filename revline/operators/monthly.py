@@ -220,6 +220,20 @@ def _in_months(months: set[dt.date]) -> Column:
     return found
 
 
+def report_totals(sales: DataFrame) -> DataFrame:
+    """All totals that month-end summaries need, from one pass over ``sales`` (with ``revenue``).
+
+    Three levels (``level``): a month (3), a month and salesperson (1), a month and product (2).  ``done_*`` count
+    completed orders only, ``done_priced`` those of known revenue.  Totals of separate sales add up.
+    """
+    df = sales.withColumn("month", month_start("order_date")).withColumn("_done", is_completed("status"))
+    done = F.when(F.col("_done"), F.col("revenue"))
+    return df.groupingSets([["month"], ["month", "salesperson_id"], ["month", "product_id"]],
+                           "month", "salesperson_id", "product_id").agg(
+        total(done).alias("done_revenue"), F.count(F.when(F.col("_done"), 1)).alias("done_orders"),
+        F.count(done).alias("done_priced"), total("revenue").alias("revenue"), F.grouping_id().cast("int").alias("level"))
+
+
 def monthly_report_rows(m: Model, months: DataFrame) -> DataFrame:
     """Cache-shaped summary rows for the months in ``months`` (a column ``month`` of first days).
 
@@ -227,29 +241,27 @@ def monthly_report_rows(m: Model, months: DataFrame) -> DataFrame:
     """
     # As many values as there are months to summarise; they become literal scan bounds.
     wanted = sorted(r.month for r in months.select("month").distinct().collect())
-    months = m.spark.createDataFrame([(d,) for d in wanted], "month date")
-    # One scan of every status in those months and one aggregation: completed totals per month, and
-    # all-status totals per month and salesperson and per month and product for the leaders.
-    df = (sales_with_revenue(m, completed_only=False).filter(_in_months({*wanted, *(add_months(d, -1) for d in wanted)}))
-          .withColumn("month", month_start("order_date")).withColumn("_done", is_completed("status")))
-    done = F.when(F.col("_done"), F.col("revenue"))
-    sets = df.groupingSets([["month"], ["month", "salesperson_id"], ["month", "product_id"]],
-                           "month", "salesperson_id", "product_id").agg(
-        total(done).alias("revenue"), F.count(F.when(F.col("_done"), 1)).alias("orders"),
-        average(done).alias("avg"), F.sum("revenue").alias("rev"), F.grouping_id().alias("_g"))
+    sales = sales_with_revenue(m, completed_only=False).filter(_in_months({*wanted, *(add_months(d, -1) for d in wanted)}))
     # The totals are small and feed four branches: stored once, the fact is read once.
     checkpoint_root(m.spark)
-    sets = sets.checkpoint(eager=True)
-    completed = sets.filter((F.col("_g") == 3) & (F.col("orders") > 0)).select("month", "revenue", "orders", "avg")
+    return report_from_totals(m, report_totals(sales).checkpoint(eager=True), wanted)
+
+
+def report_from_totals(m: Model, totals: DataFrame, wanted: list[dt.date]) -> DataFrame:
+    """Cache-shaped summary rows for the months ``wanted``, from totals as ``report_totals`` gives them."""
+    months = m.spark.createDataFrame([(d,) for d in wanted], "month date")
+    completed = totals.filter((F.col("level") == 3) & (F.col("done_orders") > 0)).select(
+        "month", F.col("done_revenue").alias("revenue"), F.col("done_orders").alias("orders"),
+        round_ratio("done_revenue", "done_priced", dtype="decimal(16,2)").alias("avg"))
     prev = completed.select(F.add_months("month", 1).alias("month"), F.col("revenue").alias("prev"))
     in_months = F.col("month").isin(wanted)
     people_top = _leader_from_totals(
-        sets.filter((F.col("_g") == 1) & in_months).select("month", "salesperson_id", "rev"),
+        totals.filter((F.col("level") == 1) & in_months).select("month", "salesperson_id", F.col("revenue").alias("rev")),
         "salesperson_id", people(m), "salesperson").select("month", F.col("salesperson").alias("top_salesperson"))
     product_top = _leader_from_totals(
-        sets.filter((F.col("_g") == 2) & in_months).select("month", "product_id", "rev"),
+        totals.filter((F.col("level") == 2) & in_months).select("month", "product_id", F.col("revenue").alias("rev")),
         "product_id", catalogue(m), "product_name").select("month", F.col("product_name").alias("top_product"))
-    out = (months.select("month").join(completed, "month", "left").join(prev, "month", "left")
+    out = (months.join(completed, "month", "left").join(prev, "month", "left")
            .join(people_top, "month", "left").join(product_top, "month", "left"))
     return out.select(
         F.col("month"),
@@ -271,5 +283,5 @@ def monthly_report(m: Model, first: str = "2023-01", last: str = "2024-12") -> D
 __all__ = [
     "monthly_revenue", "mom_growth", "moving_average", "next_month_growth", "monthly_kpi", "kpi_summary",
     "executive_feed", "month_totals", "month_calendar_growth", "month_top_salesperson", "month_top_product",
-    "monthly_report_rows", "monthly_report",
+    "report_totals", "report_from_totals", "monthly_report_rows", "monthly_report",
 ]

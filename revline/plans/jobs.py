@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revline.operators import detail, ledger, measures, monthly, outlook, quality, rankings, reconcile, repair, reports
+from revline.operators import activity, detail, ledger, measures, monthly, outlook, quality, rankings, reconcile, repair, reports, rolling
 from revline.plans import export, views
 from revline.session import work_dir
 from revline.sources.tables import load_model, table_path, table_scan
@@ -268,6 +268,20 @@ def seller_ramp_up_job(spark, tables_dir):
     return outlook.seller_ramp_up(load_model(spark, tables_dir), FIRST, LAST)
 
 
+def seller_streaks_job(spark, tables_dir):
+    return activity.seller_streaks(load_model(spark, tables_dir), FIRST, LAST)
+
+
+def active_by_period_job(spark, tables_dir):
+    m, stored = load_model(spark, tables_dir), work_dir(spark, "activity")
+    activity.store_activity(m, stored, FIRST, LAST)
+    return activity.active_by_period(m, stored, FIRST, LAST)
+
+
+def report_with_waiting_orders_job(spark, tables_dir):
+    return rolling.report_with_waiting_orders(load_model(spark, tables_dir), work_dir(spark, "month-totals"), FIRST, LAST)
+
+
 def order_corrections_job(spark, tables_dir):
     return reconcile.order_corrections(load_model(spark, tables_dir))
 
