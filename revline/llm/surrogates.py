@@ -1,11 +1,12 @@
 """Replacing personal data and secrets with consistent surrogates.
 
-Found in whole texts: e-mail addresses, phone numbers, card numbers, IPv4 addresses, values of
-passwords, tokens and keys, and the names of people after a form of address.  Each is replaced by
+Found in whole texts: e-mail addresses, phone numbers, card numbers, bank accounts (IBAN), US social
+security numbers, IP addresses, values of passwords, tokens and keys, and the names of people after a form of
+address.  Digits without separators are a card number only with a valid check digit, else they stay.  Each is replaced by
 a made-up value of the same type, derived from a secret key:
 
 * letters stay letters of the same alphabet and case, digits stay digits, marks stay in place;
-* a card keeps its issuer's digit and has a valid check digit, an address has valid parts;
+* a card keeps its issuer's digit and an account its country, both with valid check digits; an address has valid parts;
 * a name fits the gender of the form of address and the script it is written in.
 
 Names keep all their parts together: several given names, initials, hyphens, apostrophes, particles.
@@ -38,6 +39,7 @@ PARTICLE = "von|van|der|den|de|del|della|di|da|dos|la|le|du|zu|ten|ter|bin|al"
 NAME = rf"\b{TITLE}(?:(?:(?:\p{{Lu}}\.)++|(?:{PARTICLE})\b|{WORD}) ){{0,8}}{WORD}"
 # Ten digits in threes and fours, perhaps after a country code.
 SHORT_PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)|(?:\+?1)?[2-9]\d{2}[2-9]\d{6}(?!\d)"
+HEX = "[0-9a-fA-F]"
 # Every pattern begins where no earlier character could belong to it, so a long word is read once.  Groups that repeat
 # without a bound never give back what they matched: a long text would need a call for each repetition.
 PATTERNS = {
@@ -45,6 +47,12 @@ PATTERNS = {
     "card": r"(?<![\p{N}.-])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}"
             r"|3[0689]\d{2}[ -]?\d{6}[ -]?\d{4}|4\d{12})(?!\d)",
     "phone": rf"(?<![\p{{N}}.+(-])(?:{SHORT_PHONE}|\+\d(?:[ ./-]?\(?\d\)?){{7,14}}(?!\d))",
+    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,6}"
+            r"(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)(?![\p{L}\p{N}])",
+    "ssn": r"(?<![\p{L}\p{N}.-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\p{L}\p{N}]|-\d)",
+    # Global, private and link-local addresses, in full or with a gap.
+    "ipv6": rf"(?<![\p{{L}}\p{{N}}.:])(?:[23]{HEX}{{3}}|[fF](?:[cCdD]{HEX}{{2}}|[eE]80))(?:(?::{HEX}{{1,4}}){{7}}"
+            rf"|(?::{HEX}{{1,4}}){{0,6}}::(?:{HEX}{{1,4}}(?::{HEX}{{1,4}}){{0,5}})?)(?![\p{{L}}\p{{N}}:])",
     "ip": r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "secret": r"\b(?i:password|passwd|token|secret|api_?key)\s?[=:]\s?\"?[^\s\"]{6,}|\bAKIA[0-9A-Z]{16}\b",
     "name": NAME,
@@ -65,11 +73,11 @@ SCRIPTS = [r"\d", r"[\p{Ll}&&\p{IsLatin}]", r"[\p{L}&&\p{IsLatin}]", r"[\p{Ll}&&
 
 
 def _kind(found: Column) -> Column:
-    """Which pattern an occurrence belongs to."""
+    """Which pattern an occurrence belongs to; ``number`` if it only looks like a card."""
     kind = F.lit("name")
-    for name in ("ip", "phone", "card", "email", "secret"):
+    for name in ("ip", "ipv6", "ssn", "iban", "phone", "card", "email", "secret"):
         kind = F.when(found.rlike(f"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
-    return kind
+    return F.when((kind == "card") & found.rlike(r"^\d+$") & ~F.call_function("luhn_check", found), "number").otherwise(kind)
 
 
 def _family(name: Column) -> Column:
@@ -107,7 +115,8 @@ def _entity(kind: Column, found: Column, gender: Column) -> Column:
     """What stays the same however an entity is written; of a name, the family name."""
     digits = F.regexp_replace(found, r"\D", "")
     phone = F.when(found.rlike(f"^(?:{SHORT_PHONE})$"), F.right(digits, F.lit(10))).otherwise(F.concat(F.lit("+"), digits))
-    return (F.when(kind == "phone", phone).when(kind == "card", digits).when(kind == "ip", found)
+    return (F.when(kind == "phone", phone).when(kind.isin("card", "ssn"), digits).when(kind == "ip", found)
+            .when(kind == "iban", F.replace(found, F.lit(" ")))
             .when(kind == "secret", F.regexp_replace(found, BEFORE_SECRET, ""))
             .when(kind == "name", F.concat(gender, F.lower(_family(found)))).otherwise(F.lower(found)))
 
@@ -136,6 +145,13 @@ def _check_digit(body: Column) -> Column:
     return ((10 - F.aggregate(doubled, F.lit(0), lambda a, b: a + b) % 10) % 10).cast("string")
 
 
+def _account(country: Column, body: Column) -> Column:
+    """A bank account of ``country`` with its two check digits: letters count from 10, and the whole leaves 1 modulo 97."""
+    rest = F.aggregate(F.split(F.concat(body, country, F.lit("00")), ""), F.lit(0), lambda a, c: F.when(
+        c.rlike(r"\d"), (a * 10 + c.cast("int")) % 97).otherwise((a * 100 + F.ascii(c) - 55) % 97))
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), body)
+
+
 def _name(kind: Column, entity: Column, seed: Column, attempt: int) -> Column:
     """A given or a family name; later attempts at a given name are double names."""
     female = entity.startswith("f ")
@@ -159,11 +175,16 @@ def _candidate(key: str, attempt: int) -> Column:
     body = F.concat(F.left(entity, F.lit(1)), F.substring(mixed, F.lit(2), F.length(entity) - 2))
     abroad = F.concat(F.left(entity, F.lit(3)), F.substring(mixed, F.lit(4), F.length(entity)))  # keeps the country
     octets = F.concat_ws(".", *((_draw(seed, F.lit(i), 254) + 1).cast("string") for i in range(4)))
+    security = F.concat(*(F.lpad((_draw(seed, F.lit(i), n) + 1).cast("string"), width, "0") for i, (n, width) in enumerate([(665, 3), (99, 2), (9999, 4)])))
+    groups = F.transform(F.sequence(F.lit(1), F.when(entity.contains("::"), 4).otherwise(7)), lambda i: F.lower(F.hex(_draw(seed, i, 65535) + 1)))
+    address = F.concat(F.left(entity, F.lit(4)), F.when(entity.contains("::"), "::").otherwise(F.lit(":")), F.array_join(groups, ":"))
     ending = F.regexp_extract(entity, r"\.[^.]+$", 0)
     longer = _scramble(F.lit("x" * (attempt // 3)), F.reverse(seed))
     email = F.concat(longer, mixed)
     email = F.concat(F.left(email, F.length(email) - F.length(ending)), ending)
     return (F.when(kind == "card", F.concat(body, _check_digit(body))).when(kind == "ip", octets)
+            .when(kind == "iban", _account(F.left(entity, F.lit(2)), F.substring(mixed, F.lit(5), F.length(entity))))
+            .when(kind == "ssn", security).when(kind == "ipv6", address)
             .when(kind == "email", email).when(kind.isin("name", "given"), _name(kind, entity, seed, attempt))
             .when((kind == "phone") & entity.startswith("+"), abroad)
             .when(kind == "secret", F.concat(mixed, longer)).otherwise(mixed))
@@ -190,16 +211,20 @@ def assign_surrogates(entities: DataFrame, key: str, attempts: int = 50) -> Data
 def _as_written(found: Column, kind: Column, surrogate: Column, given: Column) -> Column:
     """The surrogate in the form in which the entity was written; ``given`` is that of a given name, or null."""
 
-    def digit(c: Column, i: Column) -> Column:
-        left = F.length(F.regexp_replace(F.substring(found, i + 1, F.length(found)), r"\D", ""))
-        at = F.length(surrogate) - left + 1
-        return F.when(c.rlike(r"\d") & (at > 0), F.substring(surrogate, at, F.lit(1))).otherwise(c)
+    def filled(mark: str) -> Column:
+        """``found`` with its characters other than ``mark`` taken from the surrogate, from the right."""
+
+        def one(c: Column, i: Column) -> Column:
+            left = F.length(F.regexp_replace(F.substring(found, i + 1, F.length(found)), mark, ""))
+            at = F.length(surrogate) - left + 1
+            return F.when(~c.rlike(mark) & (at > 0), F.substring(surrogate, at, F.lit(1))).otherwise(c)
+
+        return F.array_join(F.transform(F.split(found, ""), one), "")
 
-    numbers = F.array_join(F.transform(F.split(found, ""), digit), "")
     upper = (F.upper(found) == found) & (F.lower(found) != found)
     title = F.regexp_extract(found, rf"^{TITLE}", 0)
     words = F.when(kind == "name", F.concat(title, F.concat_ws(" ", given, surrogate))).otherwise(surrogate)
-    return (F.when(kind.isin("phone", "card"), numbers)
+    return (F.when(kind.isin("phone", "card", "ssn"), filled(r"\D")).when(kind == "iban", filled(" "))
             .when(kind == "secret", F.concat(F.regexp_extract(found, BEFORE_SECRET, 0), surrogate))
             .otherwise(F.when(upper, F.upper(words)).otherwise(words)))
 
@@ -210,8 +235,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Only occurrences are shuffled and joined with their surrogates; a text is matched with its
     own replacements by id and hash, and put together again from the pieces between them.
     """
-    pieces_id, pieces_hash, new, n, names = (
-        free_name(docs, c) for c in ("of_doc", "of_text", "replacements", "n_replaced", "families"))
+    pieces_id, pieces_hash, new, n, names, count = (
+        free_name(docs, c) for c in ("of_doc", "of_text", "replacements", "n_replaced", "families", "n_found"))
 
     def occurrences(every: Column) -> Column:
         def with_names(families: Column) -> Column:
@@ -233,19 +258,23 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = found.withColumn("entity", _entity(F.col("kind"), F.col("found"), gender)).withColumn("given", given).drop("others")
     found = stored(found, "occurrences")
     full = found.filter(F.col("given").isNotNull())
-    surrogates = assign_surrogates(found.select("kind", "entity").union(full.select(F.lit("given"), "given")), key)
+    private = F.col("kind") != "number"
+    surrogates = assign_surrogates(found.filter(private).select("kind", "entity").union(full.select(F.lit("given"), "given")), key)
     first_names = surrogates.filter(F.col("kind") == "given").select(F.col("entity").alias("given"), F.col("surrogate").alias("new_given"))
     whole = full.join(first_names, "given").unionByName(
-        found.filter(F.col("given").isNull()).withColumn("new_given", F.lit(None).cast("string")))
+        found.filter(F.col("given").isNull() & private).withColumn("new_given", F.lit(None).cast("string")))
     written = _as_written(F.col("found"), F.col("kind"), F.col("surrogate"), F.col("new_given"))
-    written = whole.join(surrogates, ["kind", "entity"]).select("doc_id", "text_hash", "families", F.struct("pos", written.alias("new")).alias("new"))
+    keys = ["doc_id", "text_hash", "families"]
+    written = whole.join(surrogates, ["kind", "entity"]).select(*keys, F.struct("pos", written.alias("new"), F.lit(1).alias("private")).alias("new"))
+    written = written.unionByName(found.filter(~private).select(*keys, F.struct("pos", F.col("found").alias("new"), F.lit(0).alias("private")).alias("new")))
     by_text = written.groupBy("doc_id", "text_hash").agg(
-        F.sort_array(F.collect_set("new"))["new"].alias(new), F.max("families").alias(names)).select(
-        F.col("doc_id").alias(pieces_id), F.col("text_hash").alias(pieces_hash), new, names)
+        F.sort_array(F.collect_set("new")).alias("new"), F.max("families").alias(names)).select(
+        F.col("doc_id").alias(pieces_id), F.col("text_hash").alias(pieces_hash), F.col("new.new").alias(new), names,
+        F.size(F.filter("new.private", lambda p: p == 1)).alias(count)).filter(F.col(count) > 0)
     same = F.col("doc_id").eqNullSafe(F.col(pieces_id)) & (F.xxhash64("text") == F.col(pieces_hash))
     # Texts are shuffled at every size, so that the plan that works on a sample is the one that runs.
     joined = docs.join(stored(by_text, "replacements").hint("merge"), same, "left")
     between = F.when(F.col(names).isNull(), F.split("text", ANY, -1)).otherwise(F.split("text", _with_families(F.col(names)), -1))
     text = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     own = [F.when(F.col(new).isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*own, F.coalesce(F.size(new), F.lit(0)).alias(n))
+    return joined.select(*own, F.coalesce(count, F.lit(0)).alias(n))
