@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from revline.functions.calendar import utc
 from revline.functions.labels import canonical_region, canonical_status
 from revline.functions.money import revenue_of
-from revline.operators.base import sized_broadcast
+from revline.operators.base import BROADCAST_LIMIT, key_bytes, sized_broadcast
 from revline.operators.prefix import running_sum
 from revline.schemas import SALES_ORDERS
 from revline.sources.tables import Model
@@ -35,6 +35,9 @@ DEFAULTS = {
 
 MAX_ORDER_ID = 20
 
+# Bits that the keys of a large batch are hashed to; they bound what is sent to every task.
+FILTER_BITS = 1 << 26
+
 
 def apply_defaults(df: DataFrame, table: str = "sales_orders", now: dt.datetime | None = None) -> DataFrame:
     """Adds each omitted column of ``table`` with its default; columns ``df`` has are never filled,
@@ -47,21 +50,34 @@ def apply_defaults(df: DataFrame, table: str = "sales_orders", now: dt.datetime
     return df.withColumns(out) if out else df
 
 
+def in_batch(stored: DataFrame, batch: DataFrame, key: str = "order_id") -> DataFrame:
+    """Rows of ``stored`` whose ``key`` occurs in the load batch ``batch``.
+
+    The batch's distinct keys are broadcast while they are few, so the stored rows are scanned but
+    never shuffled.  More keys would fill the memory of every task.  They then set one bit each in a
+    table of ``FILTER_BITS`` bits, which is broadcast instead and drops most stored rows without a
+    match; a shuffle join decides on the others.
+    """
+    sent = batch.select(key).filter(F.col(key).isNotNull())
+    if key_bytes(sent, key) <= BROADCAST_LIMIT:
+        return stored.join(sized_broadcast(sent.distinct()), key, "left_semi")
+    bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    word, place = F.shiftright(bit, 6).alias("_word"), (bit % 64).cast("int")
+    words = sent.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_bits"))
+    likely = stored.select("*", word).join(F.broadcast(words), "_word").filter(F.getbit("_bits", place) == 1)
+    # An inner join, as Spark would move a semi join below the filter.
+    return likely.select(*stored.columns).join(sent.distinct().hint("shuffle_hash"), key)
+
+
 def unseen(rows: DataFrame, known: DataFrame, key: str = "order_id", keys_from: DataFrame | None = None) -> DataFrame:
     """Rows of ``rows`` whose ``key`` does not occur in ``known``.
 
     ``known`` is the stored fact's key column and grows with the table; ``rows`` comes from one
-    load batch.  The keys the two share are found first by a semi join against the batch's
-    distinct keys, broadcast when their estimated size allows, so the stored keys are scanned
-    but never shuffled; the anti join then runs against that small match set.  ``keys_from``
-    (default ``rows``) is a plan holding every key of ``rows``, such as the raw batch, whose
-    simpler plan gives the size check a tighter estimate.  Beyond the size check both joins
-    fall back to shuffle joins.
+    load batch.  The keys the two share are found first; the anti join then runs against that
+    small match set.  ``keys_from`` (default ``rows``) is a plan holding every key of ``rows``,
+    such as the raw batch, whose simpler plan is cheaper to measure.
     """
-    src = rows if keys_from is None else keys_from
-    batch_keys = sized_broadcast(src.select(key).filter(F.col(key).isNotNull()).distinct())
-    hits = known.select(key).join(batch_keys, key, "left_semi")
-    return rows.join(hits, key, "left_anti")
+    return rows.join(in_batch(known.select(key), rows if keys_from is None else keys_from, key), key, "left_anti")
 
 
 def next_ids(keys: DataFrame, key: str, existing: DataFrame, id_col: str = "id") -> DataFrame:

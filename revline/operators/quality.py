@@ -15,13 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revline.functions.labels import canonical_category, canonical_region, canonical_status, stripped
-from revline.operators.base import BROADCAST_LIMIT, sized_broadcast
+from revline.operators.base import BROADCAST_LIMIT, key_bytes, sized_broadcast
 from revline.session import checkpoint_root
 from revline.sources.tables import Model
 
-# What a broadcast row takes beside its text.
-ROW_BYTES = 32
-
 COLUMNS = ["table_name", "row_id", "column_name", "rule"]
 
 
@@ -46,8 +43,7 @@ def check_unique(df: DataFrame, table: str, column: str, key: Column | None = No
     keyed = df.select("id", k.alias("_k")).filter(F.col("_k").isNotNull())
     checkpoint_root(df.sparkSession)
     dups = keyed.groupBy("_k").count().filter("count > 1").select("_k").checkpoint(eager=True)
-    size = dups.agg(F.sum(F.octet_length(F.col("_k").cast("string")) + ROW_BYTES)).first()[0] or 0
-    if size <= BROADCAST_LIMIT:
+    if key_bytes(dups, "_k") <= BROADCAST_LIMIT:
         dups = F.broadcast(dups)
     return keyed.join(dups, "_k", "left_semi").select(
         F.lit(table).alias("table_name"), F.col("id").alias("row_id"),

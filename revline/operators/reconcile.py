@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revline.functions.labels import stripped
 from revline.functions.money import revenue_of
-from revline.operators.base import sized_broadcast
+from revline.operators.ingest import in_batch
 from revline.session import checkpoint_root
 from revline.sources.tables import Model
 
@@ -77,8 +77,7 @@ def order_corrections(m: Model) -> DataFrame:
     row = F.struct(*CORRECTABLE)
     sent = m.order_intake.filter(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.min_by(row, "seq").alias("first"), F.max_by(row, "seq").alias("last"), F.max("seq").alias("last_seq"))
-    keys = sized_broadcast(m.order_intake.select("order_id").filter(F.col("order_id").isNotNull()).distinct())
-    stored = m.sales.join(keys, "order_id", "left_semi").groupBy("order_id").agg(F.min_by(row, "id").alias("stored"))
+    stored = in_batch(m.sales, m.order_intake).groupBy("order_id").agg(F.min_by(row, "id").alias("stored"))
 
     def value(copy: str, c: str) -> Column:
         return F.lower(stripped(f"{copy}.{c}")) if c in ("region", "status") else F.col(f"{copy}.{c}")

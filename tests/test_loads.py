@@ -192,3 +192,18 @@ def test_unseen_keeps_rows_whose_key_is_not_stored(spark, monkeypatch):
     # Past the size check the same result comes from shuffle joins.
     monkeypatch.setattr(ingest, "sized_broadcast", lambda df: df)
     assert got(ingest.unseen(rows, known)) == want
+
+
+def test_stored_rows_of_a_large_batch_are_found_like_those_of_a_small_one(spark, monkeypatch):
+    stored = spark.createDataFrame([(i, None if i % 50 == 0 else f"ORD-{i % 300}") for i in range(400)], "id long, order_id string")
+    batch = spark.createDataFrame([(f"ORD-{i}",) for i in range(0, 600, 3)] * 2 + [(None,)], "order_id string")
+    want = [i for i in range(400) if i % 50 and i % 300 % 3 == 0]
+
+    def got():
+        return sorted(r.id for r in ingest.in_batch(stored, batch).collect())
+
+    assert got() == want
+    monkeypatch.setattr(ingest, "BROADCAST_LIMIT", 0)
+    assert got() == want
+    monkeypatch.setattr(ingest, "FILTER_BITS", 128)  # nearly every bit is set, so the filter alone decides nothing
+    assert got() == want

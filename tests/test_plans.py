@@ -56,6 +56,23 @@ def test_batch_load_scans_stored_order_numbers_without_shuffling_them(m):
     assert semi and all("BroadcastHashJoin" in line and "BuildRight" in line for line in semi)
 
 
+def test_order_numbers_of_a_large_batch_are_not_sent_to_every_task(spark, tmp_path):
+    # Files hold these order numbers in a small part of the memory that a broadcast of them takes.
+    number = F.format_string("ORD-%09d", "id").alias("order_id")
+    spark.range(1_500_000).select(number).write.parquet(str(tmp_path / "batch"))
+    spark.range(1_499_990, 1_600_000).select("id", number).write.parquet(str(tmp_path / "stored"))
+    batch, stored = spark.read.parquet(str(tmp_path / "batch")), spark.read.parquet(str(tmp_path / "stored"))
+    assert base.estimated_bytes(batch) < base.BROADCAST_LIMIT < base.key_bytes(batch, "order_id")
+    ids = ingest.assign_ids(batch, stored)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "HashedRelationBroadcastMode(List(input[0, string" not in plan(ids)
+        assert ids.agg(F.count("*"), F.min("id"), F.max("id")).first()[:] == (1_499_990, 1_600_000, 3_099_989)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_sized_broadcast_marks_only_sides_under_the_limit(m):
     dim = m.products.select("id")
     assert base.estimated_bytes(dim) > 0
