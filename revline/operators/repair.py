repair_sales_fact: the fact is no longer shuffled to find its repeated orders

Symptom: The repair shuffled and sorted the whole sales fact twice, once for the repaired table and once for the quarantine, though few order numbers repeat.
Evidence: Two stages of 4.4 million rows each wrote 222 MB of shuffle for a sort-merge join with the repeated order numbers; the size estimate of those numbers went by the whole fact, so they were not broadcast.
Fix: The repeated order numbers, which are stored by then, are measured and broadcast up to 64 MB; more of them are still joined through a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1116 -> 992 s, shuffle 0.77 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7529 -> 4242 s, shuffle 32.54 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 22.66 -> 20.94 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1203 -> 897 s, shuffle 0.77 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revline.functions.labels import canonical_region, canonical_status
 from revline.functions.money import revenue_of
-from revline.operators.base import sized_broadcast
+from revline.operators.base import BROADCAST_LIMIT, key_bytes
 from revline.operators.ingest import validate_intake
 from revline.session import checkpoint_root
 from revline.sources.tables import Model
@@ -34,7 +34,9 @@ def judged_sales(m: Model) -> DataFrame:
                 .filter("_n > 1").select("order_id", "_first").checkpoint(eager=True))
     reason = (F.when(~valid, F.array_join("reasons", "; "))
               .when(F.col("id") > F.col("_first"), F.lit(REPEATED)))
-    return (checked.join(sized_broadcast(repeated), "order_id", "left")
+    # Measured, as the estimate for a stored aggregate goes by the size of the whole fact.
+    few = key_bytes(repeated, "order_id") <= BROADCAST_LIMIT
+    return (checked.join(F.broadcast(repeated) if few else repeated, "order_id", "left")
             .withColumn("reason", reason).drop("reasons", "_first"))
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 from decimal import Decimal as D
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import model
@@ -83,6 +84,20 @@ def test_repair_keeps_the_first_valid_row_and_loses_none(spark):
     assert sorted(again.collect()) == sorted(out.collect()) and spark.read.parquet(q).count() == 0
 
 
+@pytest.mark.parametrize("limit", [0, repair.BROADCAST_LIMIT])
+def test_repair_with_many_or_few_repeated_order_numbers(spark, monkeypatch, limit):
+    monkeypatch.setattr(repair, "BROADCAST_LIMIT", limit)
+    m = model(spark, [sale(i, "10.00", dt.date(2024, 1, 5)) for i in range(1, 8)])
+    number = F.when(F.col("id") <= 3, "ORD-A").when(F.col("id") > 5, F.lit(None)).otherwise(F.col("order_id"))
+    sales = m.sales.withColumn("order_id", number)
+    q = fresh("quarantine")
+    # The rows with ids 1 and 4 are stored twice.
+    out = repair.repair_sales_fact(m.with_tables(sales=sales.union(sales.filter("id IN (1, 4)"))), fresh("repaired"), q)
+    assert sorted(r.id for r in out.collect()) == [1, 1, 4, 4, 5]
+    assert sorted((r.id, r.reason) for r in spark.read.parquet(q).collect()) == [
+        (2, "repeated order_id"), (3, "repeated order_id"), (6, "missing order_id"), (7, "missing order_id")]
+
+
 def test_measures_by_category_and_day_and_salesperson(spark):
     m = model(spark, [sale(1, "10.00", dt.date(2023, 3, 31)), sale(2, "20.00", dt.date(2024, 2, 29)),
                       sale(3, "30.00", dt.date(2024, 3, 1)), sale(4, "10.00", dt.date(2024, 3, 1), product=2),

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from revline.operators import base, ingest, ledger, measures, monthly, rankings, reports
+from revline.operators import base, ingest, ledger, measures, monthly, rankings, repair, reports
 from revline.sources.tables import load_model
 
 
@@ -56,6 +56,18 @@ def test_batch_load_scans_stored_order_numbers_without_shuffling_them(m):
     assert semi and all("BroadcastHashJoin" in line and "BuildRight" in line for line in semi)
 
 
+def test_repair_sends_few_repeated_order_numbers_out_instead_of_shuffling_the_fact(m, spark):
+    # Rows of an RDD have no size estimate, so only measuring shows that few order numbers repeat.
+    sales = spark.createDataFrame(m.sales.limit(50).union(m.sales.limit(50).withColumn("id", -F.col("id"))).rdd, m.sales.schema)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        judged = repair.judged_sales(m.with_tables(sales=sales))
+        assert "SortMergeJoin" not in plan(judged)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_order_numbers_of_a_large_batch_are_not_sent_to_every_task(spark, tmp_path):
     # Files hold these order numbers in a small part of the memory that a broadcast of them takes.
     number = F.format_string("ORD-%09d", "id").alias("order_id")
