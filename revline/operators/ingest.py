repair_sales_fact: the rules for orders run as compiled code

Symptom: Checking the rows of the sales fact took most of the time of each of the repair's three passes over it.
Evidence: The list of broken rules was built with array_compact, which Spark evaluates through a lambda function, so that every rule of every row ran uncompiled.
Fix: The list is joined from one short array a rule, which Spark compiles. The order loads share this check and give the same reasons in the same order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1116 -> 992 s, shuffle 0.77 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7529 -> 4242 s, shuffle 32.54 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 22.66 -> 20.94 GB, longest task 25 -> 31 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1203 -> 897 s, shuffle 0.77 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.47 GB, longest task 51 -> 28 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -117,7 +117,9 @@ def validate_intake(m: Model, intake: DataFrame) -> DataFrame:
     sp = sized_broadcast(m.salespersons.select(F.col("id").alias("salesperson_id"), F.lit(1).alias("_sp")))
     pr = sized_broadcast(m.products.select(F.col("id").alias("product_id"), F.lit(1).alias("_pr")))
     df = intake.join(sp, "salesperson_id", "left").join(pr, "product_id", "left")
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(r)) for r, cond in _reasons(m)]))
+    # Joined arrays are compiled, while array_compact would run every rule of every row uncompiled.
+    none = F.array().cast("array<string>")
+    reasons = F.concat(*[F.when(cond, F.array(F.lit(r))).otherwise(none) for r, cond in _reasons(m)])
     return df.withColumn("reasons", reasons).drop("_sp", "_pr")
 
 

@@ -36,6 +36,15 @@ def test_apply_defaults_fills_only_omitted_columns(spark):
     assert (r.quantity, r.discount_pct, r.status, r.created_at) == (None, D("0.00"), "Completed", NOW)
 
 
+def test_every_broken_rule_is_named_in_order(spark):
+    m = model(spark, [])
+    batch = intake(spark, [(1, None, None, 99, None, None, " "), (2, "X" * 21, 1, 1, 1, " north ", None), (3, "A", 1, None, 0, "East", "PENDING")])
+    got = {r.seq: r.reasons for r in ingest.validate_intake(m, batch).collect()}
+    assert got == {1: ["missing order_id", "missing quantity", "invalid region", "invalid status", "unknown salesperson", "unknown product"],
+                   2: ["order_id too long"], 3: ["unknown product"]}
+    assert ingest.validate_intake(m, batch).filter("size(reasons) = 0").count() == 0
+
+
 def test_load_is_insert_ignore_and_idempotent(spark):
     m = model(spark, [(1, 1, 1, 1, "10.00", "0", dt.date(2024, 1, 5), "North", "Completed")])
     path, quarantine = fresh("sales"), fresh("quarantine")

@@ -56,6 +56,11 @@ def test_batch_load_scans_stored_order_numbers_without_shuffling_them(m):
     assert semi and all("BroadcastHashJoin" in line and "BuildRight" in line for line in semi)
 
 
+def test_checks_of_new_orders_are_compiled(m):
+    # A lambda function would evaluate every rule of every row uncompiled.
+    assert "lambdafunction" not in plan(ingest.validate_intake(m, m.order_intake))
+
+
 def test_repair_sends_few_repeated_order_numbers_out_instead_of_shuffling_the_fact(m, spark):
     # Rows of an RDD have no size estimate, so only measuring shows that few order numbers repeat.
     sales = spark.createDataFrame(m.sales.limit(50).union(m.sales.limit(50).withColumn("id", -F.col("id"))).rdd, m.sales.schema)
