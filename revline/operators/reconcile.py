@@ -12,29 +12,38 @@ from pyspark.sql import functions as F
 
 from revline.functions.labels import stripped
 from revline.functions.money import revenue_of
+from revline.operators.base import estimated_bytes
 from revline.operators.ingest import in_batch
 from revline.session import checkpoint_root
 from revline.sources.tables import Model
 
-# Digests that are held at once; their number bounds what is sent to every task.
-BUCKETS = 1 << 16
+# Fewest and most digests that are held at once; the larger number bounds what is sent to every task.
+FEWEST_BUCKETS, MOST_BUCKETS = 1 << 16, 1 << 20
+
+# Stored bytes that share a digest, some dozens of rows.
+BUCKET_BYTES = 1024
+
+
+def _bucket_count(df: DataFrame) -> int:
+    """Buckets for a table of this size: in larger ones, few buckets would be left without a difference."""
+    return min(max(estimated_bytes(df) // BUCKET_BYTES, FEWEST_BUCKETS), MOST_BUCKETS)
 
 
 def _bucket(key: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(buckets))
 
 
-def _digests(df: DataFrame, key: list[str], buckets: int) -> DataFrame:
-    """Row count and two independent 64-bit digests of each bucket, whatever the order of its rows.
+def _digests(df: DataFrame, key: list[str], buckets: int, count: int) -> DataFrame:
+    """The bucket of each row, ``count`` and two independent 64-bit digests of the row.
 
     NULLs are marked, since hashing passes over them.
     """
     values = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
-    return df.groupBy(_bucket(key, buckets).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("n"), *(F.bit_xor(F.xxhash64(F.lit(seed), *values)).alias(f"h{seed}") for seed in (1, 2)))
+    return df.select(_bucket(key, buckets).alias("bucket"), F.lit(count).alias("n"),
+                     *(F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)))
 
 
-def differences(source: DataFrame, copy: DataFrame, key: str | list[str], buckets: int = BUCKETS) -> DataFrame:
+def differences(source: DataFrame, copy: DataFrame, key: str | list[str], buckets: int | None = None) -> DataFrame:
     """One row for each ``key`` whose row is ``missing`` in the copy, ``extra`` there, or ``changed``.
 
     ``changed_columns`` names the columns that differ, in table order.  NULL equals only NULL.  Both tables have the same
@@ -45,9 +54,11 @@ def differences(source: DataFrame, copy: DataFrame, key: str | list[str], bucket
         raise ValueError(f"the tables' columns differ: {source.columns}, {copy.columns}")
     copy = copy.select(*source.columns)
     checkpoint_root(source.sparkSession)
-    both = _digests(source, key, buckets).union(_digests(copy, key, buckets))
-    # Equal buckets give the same row from either side.
-    odd = both.groupBy("bucket", "n", "h1", "h2").count().filter("count = 1").select("bucket").distinct().checkpoint(eager=True)
+    buckets = buckets or _bucket_count(source)
+    both = _digests(source, key, buckets, 1).union(_digests(copy, key, buckets, -1))
+    # Rows that are the same on both sides cancel out, whatever their order.
+    odd = (both.groupBy("bucket").agg(F.sum("n").alias("n"), F.bit_xor("h1").alias("h1"), F.bit_xor("h2").alias("h2"))
+           .filter("n <> 0 OR h1 <> 0 OR h2 <> 0").select("bucket").checkpoint(eager=True))
 
     def suspects(df: DataFrame, side: str) -> DataFrame:
         held = df.withColumn("bucket", _bucket(key, buckets)).join(F.broadcast(odd), "bucket", "left_semi")

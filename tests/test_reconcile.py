@@ -2,6 +2,7 @@
 
 import pytest
 
+from revline.operators import reconcile
 from revline.operators.reconcile import differences
 
 COLUMNS = "id long, name string, size int"
@@ -36,6 +37,18 @@ def test_equal_tables_and_empty_ones(spark, buckets):
     assert {r.difference for r in differences(a, a.limit(0), ["id", "name"], buckets).collect()} == {"missing"}
 
 
+def test_rows_stored_twice_do_not_cancel_each_other_out(spark, buckets):
+    a = spark.createDataFrame(ROWS, COLUMNS)
+    found = [tuple(r) for r in differences(a.union(a), a.limit(0), "id", buckets).collect()]
+    assert sorted(found) == sorted(2 * [(i, "missing", None) for i, *_ in ROWS])
+
+
+def test_larger_tables_are_compared_in_more_buckets(spark):
+    # A fixed number of buckets would leave a difference in nearly every one, and then all rows are compared.
+    small, large, huge = (reconcile._bucket_count(spark.range(10**n)) for n in (3, 8, 12))
+    assert reconcile.FEWEST_BUCKETS == small < large < huge == reconcile.MOST_BUCKETS
+
+
 def test_other_columns_are_refused(spark):
     a = spark.createDataFrame(ROWS, COLUMNS)
     with pytest.raises(ValueError):
